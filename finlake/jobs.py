@@ -15,11 +15,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from finlake.plans import checks, ingest, marts, staging, statements, universe, views
+from finlake.plans import checks, ingest, marts, refresh, staging, statements, tables, universe, views
 from finlake.schemas import BALANCE, CASH_FLOW, INCOME, StatementSpec
 from finlake.sources.landing import Landing
 from finlake.sources.payloads import payload_rejects as _payload_rejects
 from finlake.sources.universe import universe_tickers as _universe_tickers
+from finlake.session import fresh_dir
 
 # Evaluation date of the published quality checks.
 CHECKS_AS_OF = "2025-01-06"
@@ -366,3 +367,31 @@ def sector_matrix(spark: SparkSession, root: str) -> DataFrame:
 
 def liquidity_ratios(spark: SparkSession, root: str) -> DataFrame:
     return views.liquidity_ratios(Warehouse(spark, root).annual_financials())
+
+
+# Written tables and the whole refresh.  Each writes under a new folder of
+# the session's output root (see finlake.session.output_root) and returns
+# what was written, read back from the files.
+
+
+def write_partitioned_prices(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write staged prices partitioned by month of trading day; return the table as read back."""
+    out = out or fresh_dir(spark, "stage-prices")
+    tables.write_prices_by_month(Warehouse(spark, root).stage_prices(), out)
+    return tables.read_prices_by_month(spark, out).select(
+        "stock_ticker", "measurement_date", "open_price", "high_price", "low_price", "close_price",
+        "trading_volume", "load_id", tables.PRICE_PARTITION,
+    )
+
+
+def write_partitioned_history(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write historical metrics partitioned by year of report date; return its keys and partition as read back."""
+    out = out or fresh_dir(spark, "historical-metrics")
+    tables.write_history_by_year(Warehouse(spark, root).historical_metrics(), out)
+    return tables.read_history_by_year(spark, out).select("stock_ticker", "report_date", "recency_rank", tables.HISTORY_PARTITION)
+
+
+def backfill_refresh(spark: SparkSession, root: str, as_of: str = CHECKS_AS_OF, out: str | None = None) -> DataFrame:
+    """Run the whole refresh over every landed row; return each written table's row count."""
+    out = out or fresh_dir(spark, "refresh")
+    return refresh.backfill_refresh(spark, refresh.Landed.from_root(spark, root), out, as_of)

@@ -50,6 +50,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def output_root(spark: SparkSession) -> str:
+    """Where jobs that write tables put them when the caller names no folder.
+
+    The checkpoint root when set, else the session's warehouse folder (the
+    cluster's configured location for managed tables).
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not root:
+        root = spark.conf.get("spark.sql.warehouse.dir")
+    return root.rstrip("/")
+
+
 def fresh_dir(spark: SparkSession, label: str) -> str:
-    """A new, unique folder path under the checkpoint root for one run."""
-    return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+    """A new, unique folder path under :func:`output_root` for one run."""
+    return f"{output_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
