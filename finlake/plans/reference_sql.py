@@ -31,13 +31,13 @@ def _strip(text: str) -> str:
     return "\n".join(lines).strip().rstrip(";")
 
 
-def _deps(name: str) -> list[str]:
-    body = _strip(_texts()[name])
-    return [n for n in _texts() if n != name and re.search(rf"\b{re.escape(n)}\b", body)]
+def _mentions(body: str, exclude: str | None = None) -> list[str]:
+    return [n for n in _texts() if n != exclude and re.search(rf"\b{re.escape(n)}\b", body)]
 
 
-def reference_sql(name: str) -> str:
-    """A standalone DuckDB query for ``name`` with its dependencies inlined."""
+def inline_dependencies(body: str, exclude: str | None = None) -> str:
+    """Make ``body`` standalone: the named results it reads become common table expressions."""
+    body = _strip(body)
     order: list[str] = []
     seen: set[str] = set()
 
@@ -45,14 +45,18 @@ def reference_sql(name: str) -> str:
         if n in seen:
             return
         seen.add(n)
-        for d in _deps(n):
+        for d in _mentions(_strip(_texts()[n]), n):
             visit(d)
         order.append(n)
 
-    visit(name)
-    body = _strip(_texts()[name])
-    deps = order[:-1]
-    if not deps:
+    for n in _mentions(body, exclude):
+        visit(n)
+    if not order:
         return body
-    ctes = ",\n".join(f"{d} AS (\n{_strip(_texts()[d])}\n)" for d in deps)
+    ctes = ",\n".join(f"{d} AS (\n{_strip(_texts()[d])}\n)" for d in order)
     return f"WITH {ctes}\nSELECT * FROM (\n{body}\n) AS result"
+
+
+def reference_sql(name: str) -> str:
+    """A standalone DuckDB query for ``name`` with its dependencies inlined."""
+    return inline_dependencies(_texts()[name], exclude=name)
