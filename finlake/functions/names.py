@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -31,3 +33,23 @@ def normalize_ticker(symbol: Column | str) -> Column:
     c = F.col(symbol) if isinstance(symbol, str) else symbol
     c = F.translate(F.upper(F.regexp_replace(c, r"^\s+|\s+$", "")), ".", "-")
     return F.when(c != "", c)
+
+
+def snake_name(label: str) -> str:
+    """The snake_case form of one column name, by the same rule as :func:`snake_case`."""
+    s = re.sub(r"([a-z0-9])([A-Z])", r"\1_\2", label)
+    s = re.sub(r"([A-Z])([A-Z][a-z])", r"\1_\2", s)
+    return re.sub(r" +", "_", s.strip()).lower()
+
+
+def normalize_columns(df):
+    """Rename provider column names (``fullTimeEmployees``) to snake_case (``full_time_employees``).
+
+    Raises when two columns would get the same name, rather than silently
+    dropping one.
+    """
+    names = [snake_name(c) for c in df.columns]
+    clashes = sorted({n for n in names if names.count(n) > 1})
+    if clashes:
+        raise ValueError(f"columns collide after normalisation: {clashes}")
+    return df.toDF(*names)

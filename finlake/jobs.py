@@ -20,6 +20,7 @@ from finlake.schemas import BALANCE, CASH_FLOW, INCOME, StatementSpec
 from finlake.sources.landing import Landing
 from finlake.sources.payloads import payload_rejects as _payload_rejects
 from finlake.sources.universe import universe_tickers as _universe_tickers
+from finlake.sources.universe import write_universe_csv
 from finlake.session import fresh_dir
 
 # Evaluation date of the published quality checks.
@@ -337,9 +338,13 @@ def top_by_market_cap(spark: SparkSession, root: str, k: int = UNIVERSE_SIZE) ->
     return universe.top_by_market_cap(universe.dedupe_by_display_name(w.constituents(), w.universe_attributes()), k)
 
 
-def select_universe(spark: SparkSession, root: str, k: int = UNIVERSE_SIZE) -> DataFrame:
+def select_universe(spark: SparkSession, root: str, k: int = UNIVERSE_SIZE, out: str | None = None) -> DataFrame:
+    """The discovered universe; with ``out``, also written there as a CSV folder with a header row."""
     w = Warehouse(spark, root)
-    return universe.select_universe(w.landing.index_pages, w.universe_attributes(), k)
+    selection = universe.select_universe(w.landing.index_pages, w.universe_attributes(), k)
+    if out is not None:
+        write_universe_csv(selection, out)
+    return selection
 
 
 # Dashboard views.

@@ -42,3 +42,17 @@ def upsert(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFram
     """
     kept = target.join(batch.select(*keys), list(keys), "left_anti")
     return kept.unionByName(batch)
+
+
+def evolve_schema(existing: DataFrame, batch: DataFrame) -> DataFrame:
+    """Append ``batch`` to ``existing``; a column new to either side becomes a nullable column.
+
+    No column is dropped and earlier rows are not rewritten: they read the
+    new column as NULL.
+    """
+    return existing.unionByName(batch, allowMissingColumns=True)
+
+
+def stamp_load_id(df: DataFrame, load_id: str, column: str = "load_id") -> DataFrame:
+    """Tag every row with the id of the load that landed it."""
+    return df.withColumn(column, F.lit(load_id))

@@ -178,3 +178,31 @@ def test_dedupe_keeps_first_listed_share_class_then_top_k(spark):
     deduped = universe.dedupe_by_display_name(universe.constituents_from_html(pages), attrs)
     top = universe.top_by_market_cap(deduped, 2).orderBy("cap_rank").collect()
     assert [(r["ticker"], r["position"], r["cap_rank"]) for r in top] == [("Y", 3, 1), ("X-A", 1, 2)]
+
+
+def test_normalize_columns_and_collisions(spark):
+    import pytest
+
+    from finlake.functions.names import normalize_columns
+
+    df = spark.createDataFrame([(1, 2)], "fullTimeEmployees int, longBusinessSummary int")
+    assert normalize_columns(df).columns == ["full_time_employees", "long_business_summary"]
+    with pytest.raises(ValueError):
+        normalize_columns(spark.createDataFrame([(1, 2)], "`Net PPE` int, NetPPE int"))
+
+
+def test_evolve_schema_adds_a_nullable_column(spark):
+    from finlake.operators.merge import evolve_schema, stamp_load_id
+
+    old = stamp_load_id(spark.createDataFrame([(1.0,)], "total_revenue double"), "L1")
+    new = stamp_load_id(spark.createDataFrame([(2.0, 5.0)], "total_revenue double, ebitda double"), "L2")
+    rows = sorted(evolve_schema(old, new).collect(), key=lambda r: r["load_id"])
+    assert [(r["total_revenue"], r["ebitda"], r["load_id"]) for r in rows] == [(1.0, None, "L1"), (2.0, 5.0, "L2")]
+
+
+def test_universe_csv_round_trip(spark, tmp_path):
+    from finlake.sources.universe import read_universe_csv, write_universe_csv
+
+    df = spark.createDataFrame([("ZQX", "Zeqix"), ("ABC-B", "Abc")], "ticker string, displayName string")
+    write_universe_csv(df, str(tmp_path / "universe"))
+    assert sorted(r[0] for r in read_universe_csv(spark, str(tmp_path / "universe")).collect()) == ["ABC-B", "ZQX"]
