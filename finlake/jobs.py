@@ -21,7 +21,7 @@ from finlake.sources.landing import Landing
 from finlake.sources.payloads import payload_rejects as _payload_rejects
 from finlake.sources.universe import universe_tickers as _universe_tickers
 from finlake.sources.universe import write_universe_csv
-from finlake.session import fresh_dir
+from finlake.session import fresh_dir, materialize
 
 # Evaluation date of the published quality checks.
 CHECKS_AS_OF = "2025-01-06"
@@ -60,25 +60,29 @@ class Warehouse:
         return staging.stage_prices(self.merged_prices())
 
     def stage_profile(self) -> DataFrame:
-        return staging.stage_profile(self.profile())
+        return materialize(staging.stage_profile(self.profile()))
 
     def staged(self, spec: StatementSpec, period: str) -> DataFrame:
         return staging.stage_statement(self.statements_merged(spec), spec, period)
 
-    def annual_financials(self) -> DataFrame:
-        return statements.annual_financials(
+    def annual_financials(self, shared: bool = True) -> DataFrame:
+        """Annual financials; ``shared`` checkpoints them for plans that read them in several branches."""
+        df = statements.annual_financials(
             self.staged(INCOME, "annual"), self.staged(BALANCE, "annual"), self.staged(CASH_FLOW, "annual"), self.stage_prices()
         )
+        return materialize(df) if shared else df
 
     def quarters(self) -> DataFrame:
         return statements.align_quarterly_statements(
             self.staged(INCOME, "quarterly"), self.staged(BALANCE, "quarterly"), self.staged(CASH_FLOW, "quarterly")
         )
 
-    def ttm_snapshot(self) -> DataFrame:
-        return statements.ttm_snapshot(
+    def ttm_snapshot(self, shared: bool = True) -> DataFrame:
+        """The TTM snapshot; ``shared`` checkpoints it for plans that read it in several branches."""
+        df = statements.ttm_snapshot(
             self.staged(INCOME, "quarterly"), self.staged(BALANCE, "quarterly"), self.staged(CASH_FLOW, "quarterly"), self.stage_prices()
         )
+        return materialize(df) if shared else df
 
     def current_valuation(self) -> DataFrame:
         return marts.current_valuation(self.ttm_snapshot(), self.stage_profile())
@@ -87,13 +91,13 @@ class Warehouse:
         return marts.historical_metrics(self.annual_financials(), self.stage_profile())
 
     def ttm_line_items(self) -> DataFrame:
-        return marts.ttm_line_items(self.ttm_snapshot())
+        return marts.ttm_line_items(self.ttm_snapshot(shared=False))
 
     def sector_heatmap(self) -> DataFrame:
         return marts.sector_heatmap(self.ttm_snapshot(), self.stage_profile())
 
     def yoy_growth(self) -> DataFrame:
-        return marts.yoy_growth(self.annual_financials())
+        return marts.yoy_growth(self.annual_financials(shared=False))
 
     def universe_attributes(self) -> DataFrame:
         return ingest.universe_attributes(self.landing.company_payloads)
@@ -235,15 +239,15 @@ def report_recency_rank(spark: SparkSession, root: str) -> DataFrame:
 
 
 def annual_financials(spark: SparkSession, root: str) -> DataFrame:
-    return Warehouse(spark, root).annual_financials()
+    return Warehouse(spark, root).annual_financials(shared=False)
 
 
 def ttm_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    return Warehouse(spark, root).ttm_snapshot()
+    return Warehouse(spark, root).ttm_snapshot(shared=False)
 
 
 def period_growth(spark: SparkSession, root: str) -> DataFrame:
-    return marts.annual_period_growth(Warehouse(spark, root).annual_financials())
+    return marts.annual_period_growth(Warehouse(spark, root).annual_financials(shared=False))
 
 
 # Marts.
@@ -301,11 +305,11 @@ def check_calculation_integrity(spark: SparkSession, root: str) -> DataFrame:
 
 
 def check_max_date_gap(spark: SparkSession, root: str) -> DataFrame:
-    return checks.max_date_gap(Warehouse(spark, root).annual_financials())
+    return checks.max_date_gap(Warehouse(spark, root).annual_financials(shared=False))
 
 
 def check_is_recent(spark: SparkSession, root: str, as_of: str = CHECKS_AS_OF) -> DataFrame:
-    return checks.is_recent(Warehouse(spark, root).ttm_snapshot(), as_of)
+    return checks.is_recent(Warehouse(spark, root).ttm_snapshot(shared=False), as_of)
 
 
 def check_not_null(spark: SparkSession, root: str) -> DataFrame:
@@ -371,7 +375,7 @@ def sector_matrix(spark: SparkSession, root: str) -> DataFrame:
 
 
 def liquidity_ratios(spark: SparkSession, root: str) -> DataFrame:
-    return views.liquidity_ratios(Warehouse(spark, root).annual_financials())
+    return views.liquidity_ratios(Warehouse(spark, root).annual_financials(shared=False))
 
 
 # Written tables and the whole refresh.  Each writes under a new folder of

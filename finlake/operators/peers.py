@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from finlake.operators.median import exact_medians
+
 
 def group_benchmarks(
     df: DataFrame,
@@ -24,14 +26,19 @@ def group_benchmarks(
     """Per ``group`` value (NULL being one group): exact interpolated medians and means.
 
     ``medians`` and ``means`` are ``(output, input column)`` pairs; NULL
-    inputs are skipped and a group with none left gives NULL.
+    inputs are skipped and a group with none left gives NULL.  Means and the
+    count are one grouped aggregate combined map-side; medians come from
+    :func:`~finlake.operators.median.exact_medians`, which spreads a large
+    group over many tasks.
     """
-    aggs = []
-    if count_name:
-        aggs.append(F.count(F.lit(1)).alias(count_name))
-    aggs += [F.median(src).alias(out) for out, src in medians]
+    aggs = [F.count(F.lit(1)).alias(count_name or "__rows")]
     aggs += [F.avg(src).alias(out) for out, src in means]
-    return df.groupBy(group).agg(*aggs)
+    out = df.groupBy(group).agg(*aggs)
+    if medians:
+        med = exact_medians(df, group, medians).withColumnRenamed(group, "__mg")
+        out = out.join(med, out[group].eqNullSafe(med["__mg"]), "left").drop("__mg")
+    order = ([count_name] if count_name else []) + [o for o, _ in medians] + [o for o, _ in means]
+    return out.select(group, *order)
 
 
 def attach_by_group(df: DataFrame, stats: DataFrame, group: str) -> DataFrame:

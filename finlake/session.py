@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the warehouse jobs are tuned for.  Adaptive execution coalesces
 # the many small shuffle partitions of small tables and splits skewed ones;
@@ -50,6 +50,24 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Cut the lineage of a small intermediate table that several branches of a plan read.
+
+    With a checkpoint folder set (``spark.checkpoint.dir``) the table is
+    written there once with a reliable checkpoint and every reader scans the
+    files, so a lost executor recomputes from shared storage.  Without one
+    the plan is returned unchanged and each branch recomputes it.
+    """
+    spark = df.sparkSession
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if not configured:
+            return df
+        sc.setCheckpointDir(configured)
+    return df.checkpoint(eager=True)
+
+
 def output_root(spark: SparkSession) -> str:
     """Where jobs that write tables put them when the caller names no folder.
 
