@@ -1,10 +1,12 @@
-"""Exact interpolated medians per group without gathering a group in one task.
+"""Exact ranks and medians per group without gathering a group in one task.
 
 An exact median needs each value's rank within its group.  Spark's
 ``percentile``/``median`` aggregate keeps every distinct value of a group in
-one task's buffer; a group holding a third of all rows would then be one
-task's work.  Here the rows are range-partitioned by (group, metric, value)
-instead, so a large group spans many partitions, each sorted:
+one task's buffer, and ``row_number`` over a window sends a whole group (or,
+with no partition key, the whole table) to one task: a group holding a third
+of all rows would be one task's work.  Here the rows are range-partitioned
+by (group, order) instead, so a large group spans many partitions, each
+sorted:
 
 1. every row gets its position inside its partition
    (``monotonically_increasing_id`` after a sort within partitions);
@@ -12,60 +14,84 @@ instead, so a large group spans many partitions, each sorted:
    and partition) and, with a window over partitions, the rows of that group
    in earlier partitions;
 3. a row's rank in its group is the earlier rows plus its position among
-   its group's rows in its partition; the middle one or two ranks are kept
-   and interpolated (``lo + (hi - lo) / 2``, as ``percentile`` does).
+   its group's rows in its partition.
 
-Rows with equal values may swap positions between evaluations, but the value
-at each rank cannot change, so the result is exact and repeatable.
+The numbered rows are written once with a reliable checkpoint (under
+``spark.checkpoint.dir``) before they are read by both branches: range
+boundaries come from sampling, and two evaluations could draw different
+boundaries.  Without a checkpoint folder the operators use Spark's own
+window and ``median`` (same results, but one task per group).
+
+Rows that tie on the order get distinct but arbitrary ranks; a value looked
+up by rank does not depend on which.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from finlake.session import has_checkpoint_dir
+
 _ROW_BITS = 33  # monotonically_increasing_id: partition index above bit 33, row index below
 
 
-def exact_medians(df: DataFrame, group: str, columns: Sequence[tuple[str, str]]) -> DataFrame:
-    """One row per ``group`` value that has any non-NULL input: ``(output, input)`` medians.
+def distributed_row_number(df: DataFrame, group: Sequence[str], order: Sequence[str], name: str = "row_number") -> DataFrame:
+    """``df`` with ``name`` = 1-based position of each row in its group under ``order`` (ascending, NULLs first).
 
-    NULL inputs are skipped; a group whose inputs for a column are all NULL
-    gets NULL for it.  A NULL group value is a group of its own.
+    Equivalent to ``row_number() over (partition by group order by order)``
+    when ``order`` has no ties, but no group is held by one task.  ``group``
+    may be empty (one numbering over the whole table).  Group values may be
+    NULL (a group of their own).
     """
-    entries = [F.struct(F.lit(i).alias("m"), F.col(src).cast("double").alias("v")) for i, (_, src) in enumerate(columns)]
-    long = df.select(F.col(group).alias("g"), F.inline(F.array(*entries))).filter(F.col("v").isNotNull())
-
+    if not has_checkpoint_dir(df.sparkSession):
+        w = Window.partitionBy(*group) if group else Window
+        return df.withColumn(name, F.row_number().over(w.orderBy(*order)).cast("bigint"))
+    keys = [*group, *order]
     # An explicit partition count: adaptive execution never coalesces or
-    # splits such a shuffle, so partition ids stay the same in every branch.
-    parts_n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = long.repartitionByRange(parts_n, "g", "m", "v").sortWithinPartitions("g", "m", "v")
-    ranged = ranged.withColumn("__id", F.monotonically_increasing_id()).select(
-        "g",
-        "m",
-        "v",
-        F.shiftright("__id", _ROW_BITS).alias("p"),
-        F.col("__id").bitwiseAND((1 << _ROW_BITS) - 1).alias("i"),
+    # splits such a shuffle, so partition ids are the same in every branch.
+    n_parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n_parts, *keys).sortWithinPartitions(*keys)
+    ranged = ranged.withColumn("__id", F.monotonically_increasing_id())
+    ranged = ranged.withColumn("__p", F.shiftright("__id", _ROW_BITS)).withColumn(
+        "__i", F.col("__id").bitwiseAND((1 << _ROW_BITS) - 1)
     )
+    ranged = ranged.checkpoint(eager=True)
 
-    parts = ranged.groupBy("g", "m", "p").agg(F.min("i").alias("first"), F.count(F.lit(1)).alias("cnt"))
-    by_group = Window.partitionBy("g", "m")
-    earlier = by_group.orderBy("p").rowsBetween(Window.unboundedPreceding, -1)
+    gcols = list(group)
+    parts = ranged.groupBy(*gcols, "__p").agg(F.min("__i").alias("__first"), F.count(F.lit(1)).alias("__cnt"))
+    earlier = (Window.partitionBy(*gcols) if gcols else Window).orderBy("__p").rowsBetween(Window.unboundedPreceding, -1)
     parts = parts.select(
-        F.col("g").alias("pg"),
-        F.col("m").alias("pm"),
-        F.col("p").alias("pp"),
-        "first",
-        F.coalesce(F.sum("cnt").over(earlier), F.lit(0)).alias("before"),
-        F.sum("cnt").over(by_group).alias("n"),
+        *[F.col(g).alias(f"__k_{g}") for g in gcols],
+        F.col("__p").alias("__pp"),
+        "__first",
+        F.coalesce(F.sum("__cnt").over(earlier), F.lit(0)).alias("__before"),
     )
+    cond: Column = ranged["__p"] == parts["__pp"]
+    for g in gcols:
+        cond = cond & ranged[g].eqNullSafe(parts[f"__k_{g}"])
+    joined = ranged.join(parts, cond)
+    number = F.col("__before") + F.col("__i") - F.col("__first") + 1
+    return joined.select(*df.columns, number.cast("bigint").alias(name))
 
-    keys = ranged["g"].eqNullSafe(parts["pg"]) & (ranged["m"] == parts["pm"]) & (ranged["p"] == parts["pp"])
-    ranked = ranged.join(parts, keys).select(
-        "g", "m", "v", "n", (F.col("before") + F.col("i") - F.col("first") + 1).alias("rank")
-    )
+
+def exact_medians(df: DataFrame, group: str, columns: Sequence[tuple[str, str]]) -> DataFrame:
+    """Per ``group`` value (every group with a non-NULL input): ``(output, input)`` exact medians.
+
+    NULL inputs are skipped; a group whose inputs for a column are all NULL
+    gets NULL for it.  A NULL group value is a group of its own.  The middle
+    one or two ranks are interpolated as ``lo + (hi - lo) / 2``, as Spark's
+    ``percentile`` does.
+    """
+    if not has_checkpoint_dir(df.sparkSession):
+        return df.groupBy(group).agg(*[F.median(src).alias(out) for out, src in columns])
+    entries = [F.struct(F.lit(i).alias("m"), F.col(src).cast("double").alias("v")) for i, (_, src) in enumerate(columns)]
+    long = df.select(F.col(group).alias("g"), F.inline(F.array(*entries))).filter(F.col("v").isNotNull())
+    counts = long.groupBy("g", "m").agg(F.count(F.lit(1)).alias("n")).withColumnRenamed("g", "cg").withColumnRenamed("m", "cm")
+    ranked = distributed_row_number(long, ["g", "m"], ["v"], "rank")
+    ranked = ranked.join(counts, ranked["g"].eqNullSafe(counts["cg"]) & (ranked["m"] == counts["cm"]))
     lo = F.floor((F.col("n") + 1) / 2)
     hi = F.ceil((F.col("n") + 1) / 2)
     middle = ranked.filter((F.col("rank") == lo) | (F.col("rank") == hi))

@@ -7,9 +7,10 @@ company name (the first listed), then the k largest by market cap.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from finlake.operators.median import distributed_row_number
 from finlake.operators.ranking import first_per_group, top_k
 from finlake.schemas import UNIVERSE_ATTRIBUTES
 from finlake.sources.html import table_column
@@ -25,10 +26,9 @@ def constituents_from_html(pages: DataFrame) -> DataFrame:
 def listed_positions(constituents: DataFrame) -> DataFrame:
     """Distinct normalised symbols with their first listing position (1-based, by page then row).
 
-    A symbol listed twice keeps its first position.  The position is the
-    symbol's rank within its page plus the number of symbols first listed on
-    earlier pages: ranks are per page (one page is one task), and only the
-    per-page counts, one row per page, are numbered in a single window.
+    A symbol listed twice keeps its first position.  Positions are numbered
+    across all pages with a range-partitioned row number, so no single task
+    holds the whole listing.
     """
     syms = constituents.select(
         F.translate(F.col("symbol"), ".", "-").alias("ticker"), "page_id", "row_position"
@@ -36,16 +36,8 @@ def listed_positions(constituents: DataFrame) -> DataFrame:
     first = syms.groupBy("ticker").agg(F.min(F.struct("page_id", "row_position")).alias("at")).select(
         "ticker", F.col("at.page_id").alias("page_id"), F.col("at.row_position").alias("row_position")
     )
-    in_page = F.row_number().over(Window.partitionBy("page_id").orderBy("row_position"))
-    first = first.withColumn("in_page", in_page)
-    per_page = first.groupBy("page_id").agg(F.count(F.lit(1)).alias("n"))
-    before = F.coalesce(
-        F.sum("n").over(Window.orderBy("page_id").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-    )
-    offsets = per_page.select("page_id", before.alias("offset"))
-    return first.join(offsets, "page_id").select(
-        "ticker", (F.col("offset") + F.col("in_page")).cast("bigint").alias("position")
-    )
+    numbered = distributed_row_number(first, [], ["page_id", "row_position"], "position")
+    return numbered.select("ticker", "position")
 
 
 def dedupe_by_display_name(constituents: DataFrame, attributes: DataFrame) -> DataFrame:

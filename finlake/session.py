@@ -50,6 +50,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def has_checkpoint_dir(spark: SparkSession) -> bool:
+    """Whether a checkpoint folder is set (making it the context's folder when only configured)."""
+    sc = spark.sparkContext
+    if sc.getCheckpointDir():
+        return True
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured:
+        sc.setCheckpointDir(configured)
+        return True
+    return False
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Cut the lineage of a small intermediate table that several branches of a plan read.
 
@@ -58,13 +70,8 @@ def materialize(df: DataFrame) -> DataFrame:
     files, so a lost executor recomputes from shared storage.  Without one
     the plan is returned unchanged and each branch recomputes it.
     """
-    spark = df.sparkSession
-    sc = spark.sparkContext
-    if not sc.getCheckpointDir():
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        if not configured:
-            return df
-        sc.setCheckpointDir(configured)
+    if not has_checkpoint_dir(df.sparkSession):
+        return df
     return df.checkpoint(eager=True)
 
 

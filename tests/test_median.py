@@ -28,3 +28,21 @@ def test_exact_medians_match_brute_force(spark):
         for idx, value in zip((1, 2), got[g]):
             expected = brute(g, idx)
             assert (value is None and expected is None) or abs(value - expected) < 1e-12
+
+
+def test_distributed_row_number_equals_a_window_row_number(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from finlake.operators.median import distributed_row_number
+
+    rows = [("hot" if i % 2 else ("cold" if i % 5 else None), i * 7 % 101, i) for i in range(3000)]
+    df = spark.createDataFrame(rows, "g string, a int, b int").repartition(6)
+    mine = distributed_row_number(df, ["g"], ["a", "b"], "rn")
+    ref = df.withColumn("rn", F.row_number().over(Window.partitionBy("g").orderBy("a", "b")).cast("bigint"))
+    def key(r):
+        return (r["g"] is None, r["g"] or "", r["a"], r["b"], r["rn"])
+
+    assert sorted(mine.collect(), key=key) == sorted(ref.collect(), key=key)
+    whole = distributed_row_number(df, [], ["a", "b"], "rn")
+    assert sorted(r["rn"] for r in whole.collect()) == list(range(1, 3001))
