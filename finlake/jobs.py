@@ -343,11 +343,14 @@ def top_by_market_cap(spark: SparkSession, root: str, k: int = UNIVERSE_SIZE) ->
 
 
 def select_universe(spark: SparkSession, root: str, k: int = UNIVERSE_SIZE, out: str | None = None) -> DataFrame:
-    """The discovered universe; with ``out``, also written there as a CSV folder with a header row."""
+    """The discovered universe, written as the ticker file (a CSV folder with a header row).
+
+    ``out`` defaults to a new folder under the session's output root.  A
+    payload that is missing or malformed only drops that company.
+    """
     w = Warehouse(spark, root)
     selection = universe.select_universe(w.landing.index_pages, w.universe_attributes(), k)
-    if out is not None:
-        write_universe_csv(selection, out)
+    write_universe_csv(selection, out or fresh_dir(spark, "universe"))
     return selection
 
 

@@ -63,10 +63,16 @@ def asof_forward_join(
 ) -> DataFrame:
     """The earliest bar within ``days`` on or after each report date.
 
-    One row per (key, date) of ``reports``; with no bar, NULL bar date and
-    value.  The value is the earliest bar's even when NULL.  The reduction
-    is a grouped ``min``/``min_by`` that Spark combines map-side.
+    One row per row of ``reports`` (keyed by ``key, date``); with no bar,
+    NULL bar date and value.  The value is the earliest bar's even when
+    NULL.  Candidates meet bars in an inner join, so Spark may broadcast
+    whichever side its size check finds small (a left join could only
+    broadcast the bars); matches are reduced per report with ``min``/
+    ``min_by`` combined map-side, and reports without a match are kept by a
+    left join of the small per-report result.
     """
-    joined = _matched(reports, bars, key, date, bar_date, value, days)
-    at = F.when(F.col("__hit"), F.col(bar_date))
-    return joined.groupBy(key, date).agg(F.min(at).alias(bar_date), F.min_by(F.col(value), at).alias(value))
+    cand = reports.select(key, date).withColumn("__off", F.explode(F.sequence(F.lit(0), F.lit(days))))
+    cand = cand.withColumn(bar_date, F.date_add(F.col(date), F.col("__off"))).drop("__off")
+    hits = cand.join(bars.select(key, bar_date, value), [key, bar_date])
+    best = hits.groupBy(key, date).agg(F.min(bar_date).alias(bar_date), F.min_by(value, bar_date).alias(value))
+    return reports.select(key, date).join(best, [key, date], "left")
