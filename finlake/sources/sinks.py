@@ -33,12 +33,14 @@ def write_partitioned(
 ) -> None:
     """Write ``df`` with a derived partition column, one folder per value.
 
-    Rows are shuffled by the partition value (so each folder gets few files)
-    and sorted by ``cluster_by`` inside each file.
+    Rows are range-partitioned by (partition value, ``cluster_by``) and
+    sorted the same way: a large partition value (a busy month) is split
+    over many tasks, each writing one file of a contiguous key range, and
+    each task writes into only one or two folders.  Hash-partitioning by the
+    partition value alone would send a whole month to one task.
     """
-    out = df.withColumn(partition_col, value).repartition(partition_col)
-    if cluster_by:
-        out = out.sortWithinPartitions(partition_col, *cluster_by)
+    keys = [partition_col, *cluster_by]
+    out = df.withColumn(partition_col, value).repartitionByRange(*keys).sortWithinPartitions(*keys)
     out.write.mode(mode).partitionBy(partition_col).parquet(path)
 
 

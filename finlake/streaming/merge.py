@@ -68,6 +68,7 @@ def _merge_into_partitions(
     table: str,
     part_col: str,
     merge: Callable[[DataFrame, DataFrame], DataFrame],
+    cluster_by: tuple[str, ...] = (),
 ) -> None:
     """Merge ``batch`` (already carrying ``part_col``) into the partitions of ``table`` it touches."""
     spark = batch.sparkSession
@@ -81,7 +82,9 @@ def _merge_into_partitions(
             merged = merge(current, batch)
         else:
             merged = merge(batch.limit(0), batch)
-        merged.repartition(part_col).write.mode("overwrite").partitionBy(part_col).parquet(staged)
+        keys = [part_col, *cluster_by]
+        merged = merged.repartitionByRange(*keys).sortWithinPartitions(*keys)
+        merged.write.mode("overwrite").partitionBy(part_col).parquet(staged)
     spark.read.parquet(staged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(part_col).parquet(data)
 
 
@@ -113,7 +116,7 @@ def price_stream_merge(
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = price_rows(restrict_to_universe(batch, universe))
         reduced = latest_per_key(rows, PRICE_KEYS, "fetched_at", values).withColumn(PRICE_PART, F.trunc("trade_date", "month"))
-        _merge_into_partitions(reduced, batch_id, table, PRICE_PART, merge)
+        _merge_into_partitions(reduced, batch_id, table, PRICE_PART, merge, ("ticker", "trade_date"))
 
     return _run(spark, source, PRICE_LANDING_SCHEMA, checkpoint, handle, max_files)
 
@@ -146,15 +149,16 @@ def statement_stream_merge(
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = statement_rows(restrict_to_universe(batch, universe)).withColumn(CELL_PART, F.year("report_date"))
         rows = _winning_cells(rows.select(*REPORT, CELL_PART, "column_name", "value", "load_id", "fetched_at"))
-        _merge_into_partitions(rows, batch_id, table, CELL_PART, merge)
+        _merge_into_partitions(rows, batch_id, table, CELL_PART, merge, ("statement", "ticker", "report_date"))
         # Rewrite the wide tables' partitions for the touched years (bounded by the calendar).
         touched = [r[0] for r in rows.select(CELL_PART).distinct().collect()]
         state = read_statement_state(spark, table).filter(F.col(CELL_PART).isin(touched))
         for statement in SPECS:
             wide = statement_table(state, statement).withColumn(CELL_PART, F.year("report_date"))
-            wide.repartition(CELL_PART).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-                CELL_PART
-            ).parquet(_join(table, "wide", statement))
+            wide = wide.repartitionByRange(CELL_PART, "ticker", "report_date").sortWithinPartitions(CELL_PART, "ticker", "report_date")
+            wide.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(CELL_PART).parquet(
+                _join(table, "wide", statement)
+            )
 
     return _run(spark, source, STATEMENT_LANDING_SCHEMA, checkpoint, handle, max_files)
 
