@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from finlake.plans import checks, ingest, marts, refresh, staging, statements, tables, universe, views
+from finlake.plans import audit, checks, ingest, marts, refresh, staging, statements, tables, universe, views
 from finlake.schemas import BALANCE, CASH_FLOW, INCOME, StatementSpec
 from finlake.sources.landing import Landing
 from finlake.sources.payloads import payload_rejects as _payload_rejects
@@ -407,3 +407,18 @@ def backfill_refresh(spark: SparkSession, root: str, as_of: str = CHECKS_AS_OF,
     """Run the whole refresh over every landed row; return each written table's row count."""
     out = out or fresh_dir(spark, "refresh")
     return refresh.backfill_refresh(spark, refresh.Landed.from_root(spark, root), out, as_of)
+
+
+# Audit of restated landed data.
+
+
+def statement_restatements(spark: SparkSession, root: str) -> DataFrame:
+    """Value versions of statement items that the provider restated."""
+    w = Warehouse(spark, root)
+    return audit.statement_restatements(w.landing.statement_cells, w.universe())
+
+
+def price_restatements(spark: SparkSession, root: str) -> DataFrame:
+    """Daily bars whose close changed between fetches."""
+    w = Warehouse(spark, root)
+    return audit.price_restatements(w.landing.price_bars, w.universe())
