@@ -12,15 +12,13 @@ shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _matched(reports: DataFrame, bars: DataFrame, key: str, date: str, bar_date: str, value: str, days: int) -> DataFrame:
+def _candidates(reports: DataFrame, key: str, date: str, bar_date: str, days: int) -> DataFrame:
     cand = reports.select(key, date).withColumn("day_offset", F.explode(F.sequence(F.lit(0), F.lit(days))))
-    cand = cand.withColumn(bar_date, F.date_add(F.col(date), F.col("day_offset")))
-    right = bars.select(key, bar_date, value).withColumn("__hit", F.lit(True))
-    return cand.join(right, [key, bar_date], "left")
+    return cand.withColumn(bar_date, F.date_add(F.col(date), F.col("day_offset")))
 
 
 def band_join(
@@ -35,21 +33,21 @@ def band_join(
     """Every bar within ``days`` on or after each report date.
 
     Columns: ``key, date, bar_date, value, day_offset``.  A report with no
-    such bar keeps one row with NULL bar date, value and offset.
+    such bar keeps one row with NULL bar date, value and offset.  Matches
+    come from an inner join (either side may be broadcast); reports without
+    any are added back by an anti join on the reports' own keys.
     """
-    joined = _matched(reports, bars, key, date, bar_date, value, days)
-    # A report's group holds at most days + 1 candidate rows.
-    hits = F.count("__hit").over(Window.partitionBy(key, date))
-    keep = F.col("__hit").isNotNull() | ((F.col("__hits") == 0) & (F.col("day_offset") == 0))
-    out = joined.withColumn("__hits", hits).filter(keep)
-    matched = F.col("__hit").isNotNull()
-    return out.select(
+    hits = _candidates(reports, key, date, bar_date, days).join(bars.select(key, bar_date, value), [key, bar_date])
+    hits = hits.select(key, date, bar_date, value, F.col("day_offset").cast("int"))
+    misses = reports.select(key, date).join(hits.select(key, date), [key, date], "left_anti")
+    misses = misses.select(
         key,
         date,
-        F.when(matched, F.col(bar_date)).alias(bar_date),
-        F.when(matched, F.col(value)).alias(value),
-        F.when(matched, F.col("day_offset")).cast("int").alias("day_offset"),
+        F.lit(None).cast("date").alias(bar_date),
+        F.lit(None).cast("double").alias(value),
+        F.lit(None).cast("int").alias("day_offset"),
     )
+    return hits.unionByName(misses)
 
 
 def asof_forward_join(
@@ -71,8 +69,6 @@ def asof_forward_join(
     ``min_by`` combined map-side, and reports without a match are kept by a
     left join of the small per-report result.
     """
-    cand = reports.select(key, date).withColumn("__off", F.explode(F.sequence(F.lit(0), F.lit(days))))
-    cand = cand.withColumn(bar_date, F.date_add(F.col(date), F.col("__off"))).drop("__off")
-    hits = cand.join(bars.select(key, bar_date, value), [key, bar_date])
+    hits = _candidates(reports, key, date, bar_date, days).join(bars.select(key, bar_date, value), [key, bar_date])
     best = hits.groupBy(key, date).agg(F.min(bar_date).alias(bar_date), F.min_by(value, bar_date).alias(value))
     return reports.select(key, date).join(best, [key, date], "left")
