@@ -14,7 +14,9 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from finlake.operators.asof import forward_dates
 from finlake.plans import audit, checks, ingest, marts, refresh, staging, statements, tables, universe, views
 from finlake.schemas import BALANCE, CASH_FLOW, INCOME, StatementSpec
 from finlake.sources.landing import Landing
@@ -59,6 +61,21 @@ class Warehouse:
     def stage_prices(self) -> DataFrame:
         return staging.stage_prices(self.merged_prices())
 
+    def stage_prices_at(self, wanted: DataFrame) -> DataFrame:
+        """Staged bars for only the (stock_ticker, measurement_date) pairs in ``wanted``."""
+        keys = wanted.select(F.col("stock_ticker").alias("ticker"), F.col("measurement_date").alias("trade_date"))
+        return staging.stage_prices(ingest.merged_prices_at(self.landing.price_bars, self.universe(), keys))
+
+    def latest_prices(self) -> DataFrame:
+        """Staged bars of each ticker's newest trading day only (what the latest price needs)."""
+        last = ingest.latest_trade_dates(self.landing.price_bars, self.universe())
+        keys = last.select(F.col("ticker").alias("stock_ticker"), F.col("trade_date").alias("measurement_date"))
+        return self.stage_prices_at(keys)
+
+    def report_window_prices(self, reports: DataFrame, days: int = 7) -> DataFrame:
+        """Staged bars within ``days`` on or after each report date only (what the as-of price needs)."""
+        return self.stage_prices_at(forward_dates(reports, "stock_ticker", "report_date", "measurement_date", days))
+
     def stage_profile(self) -> DataFrame:
         return materialize(staging.stage_profile(self.profile()))
 
@@ -67,8 +84,9 @@ class Warehouse:
 
     def annual_financials(self, shared: bool = True) -> DataFrame:
         """Annual financials; ``shared`` checkpoints them for plans that read them in several branches."""
+        income = self.staged(INCOME, "annual")
         df = statements.annual_financials(
-            self.staged(INCOME, "annual"), self.staged(BALANCE, "annual"), self.staged(CASH_FLOW, "annual"), self.stage_prices()
+            income, self.staged(BALANCE, "annual"), self.staged(CASH_FLOW, "annual"), self.report_window_prices(income)
         )
         return materialize(df) if shared else df
 
@@ -80,7 +98,7 @@ class Warehouse:
     def ttm_snapshot(self, shared: bool = True) -> DataFrame:
         """The TTM snapshot; ``shared`` checkpoints it for plans that read it in several branches."""
         df = statements.ttm_snapshot(
-            self.staged(INCOME, "quarterly"), self.staged(BALANCE, "quarterly"), self.staged(CASH_FLOW, "quarterly"), self.stage_prices()
+            self.staged(INCOME, "quarterly"), self.staged(BALANCE, "quarterly"), self.staged(CASH_FLOW, "quarterly"), self.latest_prices()
         )
         return materialize(df) if shared else df
 
@@ -214,12 +232,14 @@ def align_quarterly_statements(spark: SparkSession, root: str) -> DataFrame:
 
 def price_band_matches(spark: SparkSession, root: str) -> DataFrame:
     w = Warehouse(spark, root)
-    return statements.price_band_matches(w.staged(INCOME, "annual"), w.stage_prices())
+    income = w.staged(INCOME, "annual")
+    return statements.price_band_matches(income, w.report_window_prices(income))
 
 
 def asof_report_price(spark: SparkSession, root: str) -> DataFrame:
     w = Warehouse(spark, root)
-    return statements.asof_report_price(w.staged(INCOME, "annual"), w.stage_prices())
+    income = w.staged(INCOME, "annual")
+    return statements.asof_report_price(income, w.report_window_prices(income))
 
 
 def ttm_sums(spark: SparkSession, root: str) -> DataFrame:
@@ -231,7 +251,7 @@ def latest_balance(spark: SparkSession, root: str) -> DataFrame:
 
 
 def latest_price(spark: SparkSession, root: str) -> DataFrame:
-    return statements.latest_price(Warehouse(spark, root).stage_prices())
+    return statements.latest_price(Warehouse(spark, root).latest_prices())
 
 
 def report_recency_rank(spark: SparkSession, root: str) -> DataFrame:

@@ -21,6 +21,11 @@ def _candidates(reports: DataFrame, key: str, date: str, bar_date: str, days: in
     return cand.withColumn(bar_date, F.date_add(F.col(date), F.col("day_offset")))
 
 
+def forward_dates(reports: DataFrame, key: str, date: str, bar_date: str, days: int = 7) -> DataFrame:
+    """The distinct (key, bar date) pairs a forward join of ``reports`` can match."""
+    return _candidates(reports, key, date, bar_date, days).select(key, bar_date).distinct()
+
+
 def band_join(
     reports: DataFrame,
     bars: DataFrame,

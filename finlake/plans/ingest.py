@@ -46,6 +46,26 @@ def merged_prices(price_bars: DataFrame, universe: DataFrame) -> DataFrame:
     return latest_per_key(rows, ["ticker", "trade_date"], "fetched_at", value_cols)
 
 
+def merged_prices_at(price_bars: DataFrame, universe: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Merged bars for only the (ticker, trade_date) pairs in ``wanted``.
+
+    Merging is per (ticker, trade_date), so restricting landed bars to the
+    wanted pairs first gives exactly those rows of :func:`merged_prices`
+    without merging the whole price history.  The restriction is a semi
+    join: broadcast when the pairs are few, otherwise a shuffle on the same
+    keys the merge needs anyway.
+    """
+    rows = price_rows(restrict_to_universe(price_bars, universe)).join(wanted, ["ticker", "trade_date"], "left_semi")
+    value_cols = [c for c in MERGED_PRICE_COLUMNS if c not in ("ticker", "trade_date")]
+    return latest_per_key(rows, ["ticker", "trade_date"], "fetched_at", value_cols)
+
+
+def latest_trade_dates(price_bars: DataFrame, universe: DataFrame) -> DataFrame:
+    """Each universe ticker's newest trading day, as (ticker, trade_date); combined map-side."""
+    rows = price_rows(restrict_to_universe(price_bars, universe))
+    return rows.groupBy("ticker").agg(F.max("trade_date").alias("trade_date"))
+
+
 def price_load_window(price_bars: DataFrame, as_of: str, backfill: bool) -> DataFrame:
     """Bars one price load takes: trade dates from ``as_of`` minus 48 months (backfill) or 1 month, to ``as_of``.
 

@@ -206,3 +206,19 @@ def test_universe_csv_round_trip(spark, tmp_path):
     df = spark.createDataFrame([("ZQX", "Zeqix"), ("ABC-B", "Abc")], "ticker string, displayName string")
     write_universe_csv(df, str(tmp_path / "universe"))
     assert sorted(r[0] for r in read_universe_csv(spark, str(tmp_path / "universe")).collect()) == ["ABC-B", "ZQX"]
+
+
+def test_merge_restricted_to_keys_equals_filtered_full_merge(spark):
+    bars = spark.createDataFrame([
+        ("A", "2024-01-02", 1.0, 1.0, 1.0, 1.0, 10, "L1", ts(2)),
+        ("A", "2024-01-02", 2.0, 2.0, 2.0, None, 20, "L2", ts(3)),
+        ("A", "2024-01-03", 3.0, 3.0, 3.0, 3.0, 30, "L1", ts(2)),
+        ("A", "2024-01-04 00:00:00", 4.0, 4.0, 4.0, 4.0, 40, "L3", ts(4)),
+        ("B", "2024-01-02", 5.0, 5.0, 5.0, 5.0, 50, "L1", ts(2)),
+    ], BAR_SCHEMA)
+    u = universe_tickers(tickers(spark, "A", "B"))
+    wanted = spark.createDataFrame([("A", dt.date(2024, 1, 2)), ("A", dt.date(2024, 1, 4)), ("C", dt.date(2024, 1, 2))], "ticker string, trade_date date")
+    full = ingest.merged_prices(bars, u).join(wanted, ["ticker", "trade_date"], "left_semi")
+    assert sorted(ingest.merged_prices_at(bars, u, wanted).collect()) == sorted(full.collect())
+    last = {r["ticker"]: r["trade_date"] for r in ingest.latest_trade_dates(bars, u).collect()}
+    assert last == {"A": dt.date(2024, 1, 4), "B": dt.date(2024, 1, 2)}
