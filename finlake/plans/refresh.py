@@ -8,7 +8,7 @@ folder is never modified once written.
 
 Layout of a refresh folder::
 
-    merged/prices, merged/income, merged/balance, merged/cash_flow
+    merged/prices (by trade month), merged/income, merged/balance, merged/cash_flow
     profile, quarantine/payloads
     <one folder per published table>
 """
@@ -23,7 +23,13 @@ from pyspark.sql import functions as F
 from finlake.functions.dates import utc_date
 from finlake.operators.merge import latest_per_key, merge_latest
 from finlake.plans import checks, ingest, marts, staging, statements
-from finlake.plans.tables import read_prices_by_month, write_history_by_year, write_prices_by_month, write_table
+from finlake.plans.tables import (
+    read_prices_by_month,
+    write_history_by_year,
+    write_merged_prices,
+    write_prices_by_month,
+    write_table,
+)
 from finlake.schemas import BALANCE, CASH_FLOW, INCOME, MERGED_PRICE_COLUMNS, SPECS, StatementSpec
 from finlake.sources.landing import Landing
 from finlake.sources.payloads import payload_rejects
@@ -91,7 +97,7 @@ def _merged_path(root: str, statement: str) -> str:
 def read_state(spark: SparkSession, root: str) -> MergedState:
     """The merged tables of an earlier refresh."""
     return MergedState(
-        prices=spark.read.parquet(path_of(root, "merged/prices")),
+        prices=spark.read.parquet(path_of(root, "merged/prices")).select(*MERGED_PRICE_COLUMNS),
         statements={s: spark.read.parquet(_merged_path(root, s)) for s in SPECS},
         profile=spark.read.parquet(path_of(root, "profile")),
         rejects=spark.read.parquet(path_of(root, "quarantine/payloads")),
@@ -99,7 +105,7 @@ def read_state(spark: SparkSession, root: str) -> MergedState:
 
 
 def _write_state(state: MergedState, root: str) -> None:
-    write_table(state.prices, path_of(root, "merged/prices"), PRICE_KEYS)
+    write_merged_prices(state.prices, path_of(root, "merged/prices"))
     for s, df in state.statements.items():
         write_table(df, _merged_path(root, s), REPORT_KEYS)
     replace_table(state.profile, path_of(root, "profile"))
@@ -112,7 +118,8 @@ def rebuild(spark: SparkSession, state: MergedState, out: str, as_of: str) -> Da
     written = read_state(spark, out)
 
     staged: dict[str, DataFrame] = {}
-    write_prices_by_month(staging.stage_prices(written.prices), path_of(out, "stage_prices"))
+    # Merged prices were written by month and ticker, so staging them by month needs no shuffle.
+    write_prices_by_month(staging.stage_prices(written.prices), path_of(out, "stage_prices"), laid_out=True)
     staged["stage_prices"] = read_prices_by_month(spark, path_of(out, "stage_prices")).drop("price_month")
     write_table(staging.stage_profile(written.profile), path_of(out, "stage_profile"), ["stock_ticker"])
     staged["stage_profile"] = spark.read.parquet(path_of(out, "stage_profile"))
@@ -218,4 +225,4 @@ def incremental_refresh(spark: SparkSession, state_root: str, increment: Landed,
     """
     state = merge_increment(read_state(spark, state_root), increment)
     rebuild(spark, state, out, as_of)
-    return spark.read.parquet(path_of(out, "merged/prices"))
+    return spark.read.parquet(path_of(out, "merged/prices")).select(*MERGED_PRICE_COLUMNS)

@@ -19,10 +19,23 @@ PRICE_PARTITION = "price_month"
 HISTORY_PARTITION = "report_year"
 
 
-def write_prices_by_month(staged_prices: DataFrame, path: str) -> None:
-    """Write staged prices with one folder per ``price_month``, rows clustered by ticker."""
+def write_prices_by_month(staged_prices: DataFrame, path: str, laid_out: bool = False) -> None:
+    """Write staged prices with one folder per ``price_month``, rows clustered by ticker.
+
+    ``laid_out``: the rows come from a month-partitioned, ticker-clustered
+    table (the merged prices), so no shuffle is needed.
+    """
     month = period_start(F.col("measurement_date"), "month")
-    write_partitioned(staged_prices, path, PRICE_PARTITION, month, cluster_by=["stock_ticker", "measurement_date"])
+    write_partitioned(staged_prices, path, PRICE_PARTITION, month, cluster_by=["stock_ticker", "measurement_date"], laid_out=laid_out)
+
+
+MERGED_PRICE_PARTITION = "trade_month"
+
+
+def write_merged_prices(merged: DataFrame, path: str) -> None:
+    """Write merged prices with one folder per ``trade_month``, rows clustered by ticker and day."""
+    month = period_start(F.col("trade_date"), "month")
+    write_partitioned(merged, path, MERGED_PRICE_PARTITION, month, cluster_by=["ticker", "trade_date"])
 
 
 def read_prices_by_month(spark: SparkSession, path: str) -> DataFrame:

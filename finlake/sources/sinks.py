@@ -30,6 +30,7 @@ def write_partitioned(
     value: Column,
     cluster_by: Sequence[str] = (),
     mode: str = "overwrite",
+    laid_out: bool = False,
 ) -> None:
     """Write ``df`` with a derived partition column, one folder per value.
 
@@ -37,11 +38,17 @@ def write_partitioned(
     sorted the same way: a large partition value (a busy month) is split
     over many tasks, each writing one file of a contiguous key range, and
     each task writes into only one or two folders.  Hash-partitioning by the
-    partition value alone would send a whole month to one task.
+    partition value alone would send a whole month to one task.  Pass
+    ``laid_out=True`` when ``df`` is read from files already partitioned and
+    clustered this way: they are rewritten without a shuffle.
     """
     keys = [partition_col, *cluster_by]
-    out = df.withColumn(partition_col, value).repartitionByRange(*keys).sortWithinPartitions(*keys)
-    out.write.mode(mode).partitionBy(partition_col).parquet(path)
+    out = df.withColumn(partition_col, value)
+    if not laid_out:
+        out = out.repartitionByRange(*keys)
+    # With ``laid_out`` the input is read from files already written this way
+    # (one partition value and key range per file): no shuffle, only a local sort.
+    out.sortWithinPartitions(*keys).write.mode(mode).partitionBy(partition_col).parquet(path)
 
 
 def write_clustered(df: DataFrame, path: str, keys: Sequence[str], mode: str = "overwrite") -> None:
