@@ -442,3 +442,9 @@ def price_restatements(spark: SparkSession, root: str) -> DataFrame:
     """Daily bars whose close changed between fetches."""
     w = Warehouse(spark, root)
     return audit.price_restatements(w.landing.price_bars, w.universe())
+
+
+def split_adjustments(spark: SparkSession, root: str) -> DataFrame:
+    """Stock splits seen as re-fetches that adjusted a ticker's price history by one ratio."""
+    w = Warehouse(spark, root)
+    return audit.split_adjustments(w.landing.price_bars, w.universe())

@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from finlake.functions.rounding import round_half_away
 from finlake.plans.ingest import price_rows, statement_rows
 from finlake.sources.universe import restrict_to_universe
 
@@ -65,3 +66,31 @@ def price_restatements(price_bars: DataFrame, universe: DataFrame) -> DataFrame:
         "first_fetched_at",
         "final_fetched_at",
     )
+
+
+# A ratio must hold on at least this many restated trading days to count as
+# a split: a partial intraday bar is restated on one day, a split re-fetch
+# adjusts years of history by one ratio.
+SPLIT_MIN_DAYS = 20
+
+
+def split_adjustments(price_bars: DataFrame, universe: DataFrame, min_days: int = SPLIT_MIN_DAYS) -> DataFrame:
+    """Stock splits seen as re-fetches that adjusted a ticker's history by one ratio.
+
+    Restated bars are grouped by ticker and first-over-final close ratio
+    (rounded to 3 decimals, halves away from zero); a ratio other than 1
+    held on at least ``min_days`` bars is a split of that ratio.  Columns:
+    the ratio, how many bars it adjusted, their first and last trading day
+    (the split took effect after the last), and when the adjusted history
+    was fetched.
+    """
+    restated = price_restatements(price_bars, universe)
+    ratio = round_half_away(F.col("close_ratio"), 3)
+    with_ratio = restated.withColumn("split_ratio", ratio).filter(F.col("split_ratio").isNotNull() & (F.col("split_ratio") != 1.0))
+    grouped = with_ratio.groupBy("ticker", "split_ratio").agg(
+        F.count(F.lit(1)).cast("bigint").alias("days"),
+        F.min("trade_date").alias("first_trade_date"),
+        F.max("trade_date").alias("last_trade_date"),
+        F.max("final_fetched_at").alias("adjusted_at"),
+    )
+    return grouped.filter(F.col("days") >= min_days)

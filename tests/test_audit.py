@@ -49,3 +49,18 @@ def test_price_restatements_show_partial_bars_and_splits(spark):
     assert [(r["trade_date"], r["versions"], r["first_close"], r["final_close"], r["close_ratio"]) for r in rows] == [
         (dt.date(2024, 1, 2), 2, 100.0, 50.0, 2.0)
     ]
+
+
+def test_split_adjustments_need_one_ratio_on_many_days(spark):
+    rows = []
+    for i in range(25):
+        day = (dt.date(2024, 2, 1) + dt.timedelta(days=i)).isoformat()
+        rows.append(("A", day, 1.0, 1.0, 1.0, 100.0 + i, 5, "L1", t(1)))
+        rows.append(("A", day, 1.0, 1.0, 1.0, (100.0 + i) / 2, 5, "L9", t(28)))
+    # A partial intraday bar restated once: not a split.
+    rows.append(("A", "2024-03-01", 1.0, 1.0, 1.0, 10.0, 5, "L1", t(2)))
+    rows.append(("A", "2024-03-01", 1.0, 1.0, 1.0, 11.0, 5, "L2", t(3)))
+    bars = spark.createDataFrame(rows, BAR_SCHEMA)
+    out = audit.split_adjustments(bars, universe(spark)).collect()
+    assert [(r["ticker"], r["split_ratio"], r["days"]) for r in out] == [("A", 2.0, 25)]
+    assert out[0]["last_trade_date"] == dt.date(2024, 2, 25) and out[0]["adjusted_at"] == t(28).replace(tzinfo=None)
