@@ -448,3 +448,9 @@ def split_adjustments(spark: SparkSession, root: str) -> DataFrame:
     """Stock splits seen as re-fetches that adjusted a ticker's price history by one ratio."""
     w = Warehouse(spark, root)
     return audit.split_adjustments(w.landing.price_bars, w.universe())
+
+
+def price_load_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per landed price load: its fetch times, bars, tickers, trading-day span and missed universe tickers."""
+    w = Warehouse(spark, root)
+    return audit.price_load_coverage(w.landing.price_bars, w.universe())

@@ -94,3 +94,36 @@ def split_adjustments(price_bars: DataFrame, universe: DataFrame, min_days: int
         F.max("final_fetched_at").alias("adjusted_at"),
     )
     return grouped.filter(F.col("days") >= min_days)
+
+
+def price_load_coverage(price_bars: DataFrame, universe: DataFrame) -> DataFrame:
+    """One row per landed price load: when it ran, what it covered and how many universe tickers it missed.
+
+    ``universe_missing`` counts universe tickers with no bar in that load,
+    so a failed fetch shows up; sorting by ``first_fetched_at`` puts gaps
+    between monthly loads and their retries next to each other.  The counts
+    are grouped aggregates combined map-side; the universe size is a scalar
+    subquery.
+    """
+    u = universe.select("ticker").withColumn("__u", F.lit(True))
+    rows = price_bars.select("load_id", "ticker", "fetched_at", F.substring("date", 1, 10).cast("date").alias("trade_date"))
+    per_load = rows.join(u, "ticker", "left").groupBy("load_id").agg(
+        F.min("fetched_at").alias("first_fetched_at"),
+        F.max("fetched_at").alias("last_fetched_at"),
+        F.count(F.lit(1)).cast("bigint").alias("bars"),
+        F.count_distinct("ticker").cast("bigint").alias("tickers"),
+        F.count_distinct(F.when(F.col("__u"), F.col("ticker"))).cast("bigint").alias("universe_tickers"),
+        F.min("trade_date").alias("first_trade_date"),
+        F.max("trade_date").alias("last_trade_date"),
+    )
+    universe_size = universe.agg(F.count(F.lit(1))).scalar()
+    return per_load.select(
+        "load_id",
+        "first_fetched_at",
+        "last_fetched_at",
+        "bars",
+        "tickers",
+        (universe_size - F.col("universe_tickers")).cast("bigint").alias("universe_missing"),
+        "first_trade_date",
+        "last_trade_date",
+    )

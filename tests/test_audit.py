@@ -64,3 +64,16 @@ def test_split_adjustments_need_one_ratio_on_many_days(spark):
     out = audit.split_adjustments(bars, universe(spark)).collect()
     assert [(r["ticker"], r["split_ratio"], r["days"]) for r in out] == [("A", 2.0, 25)]
     assert out[0]["last_trade_date"] == dt.date(2024, 2, 25) and out[0]["adjusted_at"] == t(28).replace(tzinfo=None)
+
+
+def test_price_load_coverage_counts_missed_universe_tickers(spark):
+    bars = spark.createDataFrame([
+        ("A", "2024-01-02", 1.0, 1.0, 1.0, 1.0, 5, "L1", t(2)),
+        ("A", "2024-01-03", 1.0, 1.0, 1.0, 1.0, 5, "L1", t(2)),
+        ("X", "2024-01-03", 1.0, 1.0, 1.0, 1.0, 5, "L1", t(2)),
+        ("B", "2024-01-31 00:00:00", 1.0, 1.0, 1.0, 1.0, 5, "L2", t(31)),
+    ], BAR_SCHEMA)
+    u = universe_tickers(spark.createDataFrame([(1, "A"), (2, "B"), (3, "C")], "line_no bigint, ticker string"))
+    rows = {r["load_id"]: r for r in audit.price_load_coverage(bars, u).collect()}
+    assert (rows["L1"]["bars"], rows["L1"]["tickers"], rows["L1"]["universe_missing"]) == (3, 2, 2)
+    assert (rows["L2"]["universe_missing"], rows["L2"]["last_trade_date"]) == (2, dt.date(2024, 1, 31))
