@@ -454,3 +454,9 @@ def price_load_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Per landed price load: its fetch times, bars, tickers, trading-day span and missed universe tickers."""
     w = Warehouse(spark, root)
     return audit.price_load_coverage(w.landing.price_bars, w.universe())
+
+
+def statement_load_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per landed statement load: its fetch times, cells, reports, tickers and missed universe tickers."""
+    w = Warehouse(spark, root)
+    return audit.statement_load_coverage(w.landing.statement_cells, w.universe())

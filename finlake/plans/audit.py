@@ -127,3 +127,31 @@ def price_load_coverage(price_bars: DataFrame, universe: DataFrame) -> DataFrame
         "first_trade_date",
         "last_trade_date",
     )
+
+
+def statement_load_coverage(cells: DataFrame, universe: DataFrame) -> DataFrame:
+    """One row per landed statement load: its fetch times, cells, reports, tickers and missed universe tickers.
+
+    A report is (ticker, statement, period, report date).  Like
+    :func:`price_load_coverage`, grouped aggregates and a scalar subquery.
+    """
+    u = universe.select("ticker").withColumn("__u", F.lit(True))
+    rows = cells.select("load_id", "ticker", "statement", "period", F.to_date("report_date").alias("report_date"), "fetched_at")
+    per_load = rows.join(u, "ticker", "left").groupBy("load_id").agg(
+        F.min("fetched_at").alias("first_fetched_at"),
+        F.max("fetched_at").alias("last_fetched_at"),
+        F.count(F.lit(1)).cast("bigint").alias("cells"),
+        F.count_distinct("ticker", "statement", "period", "report_date").cast("bigint").alias("reports"),
+        F.count_distinct("ticker").cast("bigint").alias("tickers"),
+        F.count_distinct(F.when(F.col("__u"), F.col("ticker"))).cast("bigint").alias("universe_tickers"),
+    )
+    universe_size = universe.agg(F.count(F.lit(1))).scalar()
+    return per_load.select(
+        "load_id",
+        "first_fetched_at",
+        "last_fetched_at",
+        "cells",
+        "reports",
+        "tickers",
+        (universe_size - F.col("universe_tickers")).cast("bigint").alias("universe_missing"),
+    )

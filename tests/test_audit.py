@@ -77,3 +77,15 @@ def test_price_load_coverage_counts_missed_universe_tickers(spark):
     rows = {r["load_id"]: r for r in audit.price_load_coverage(bars, u).collect()}
     assert (rows["L1"]["bars"], rows["L1"]["tickers"], rows["L1"]["universe_missing"]) == (3, 2, 2)
     assert (rows["L2"]["universe_missing"], rows["L2"]["last_trade_date"]) == (2, dt.date(2024, 1, 31))
+
+
+def test_statement_load_coverage(spark):
+    day = dt.datetime(2023, 12, 31)
+    cells = spark.createDataFrame([
+        ("A", "income", "annual", day, "Total Revenue", 1.0, "L1", t(2)),
+        ("A", "income", "annual", day, "Net Income", 1.0, "L1", t(2)),
+        ("A", "balance", "annual", day, "Total Assets", 1.0, "L1", t(2)),
+        ("X", "income", "annual", day, "Total Revenue", 1.0, "L1", t(3)),
+    ], CELL_SCHEMA)
+    rows = audit.statement_load_coverage(cells, universe(spark)).collect()
+    assert [(r["cells"], r["reports"], r["tickers"], r["universe_missing"]) for r in rows] == [(4, 3, 2, 0)]
