@@ -19,8 +19,13 @@ sorted:
 The numbered rows are written once with a reliable checkpoint (under
 ``spark.checkpoint.dir``) before they are read by both branches: range
 boundaries come from sampling, and two evaluations could draw different
-boundaries.  Without a checkpoint folder the operators use Spark's own
-window and ``median`` (same results, but one task per group).
+boundaries.
+
+The range-partitioned path costs a few extra jobs, so it is used only where
+it is needed: a small aggregate first finds the largest group, and groups
+of at most ``SINGLE_TASK_ROWS`` rows, a size one task holds safely, use
+Spark's own window and ``median`` (same results).  Without a checkpoint
+folder the operators always use Spark's own functions.
 
 Rows that tie on the order get distinct but arbitrary ranks; a value looked
 up by rank does not depend on which.
@@ -37,8 +42,27 @@ from finlake.session import has_checkpoint_dir
 
 _ROW_BITS = 33  # monotonically_increasing_id: partition index above bit 33, row index below
 
+# Largest group one task may rank or hold whole (about 16 MB of doubles).
+# Groups up to this size use Spark's own window or median; a larger group
+# takes the range-partitioned path.
+SINGLE_TASK_ROWS = 1_000_000
+
+
+def _largest_group(df: DataFrame, group: Sequence[str]) -> int:
+    """Rows in the largest group (a small aggregate, combined map-side; one value reaches the driver)."""
+    counts = df.groupBy(*group).agg(F.count(F.lit(1)).alias("n")) if group else df.agg(F.count(F.lit(1)).alias("n"))
+    return counts.agg(F.max("n")).first()[0] or 0
 
-def distributed_row_number(df: DataFrame, group: Sequence[str], order: Sequence[str], name: str = "row_number") -> DataFrame:
+
+def _single_task(df: DataFrame, group: Sequence[str], limit: int) -> bool:
+    if not has_checkpoint_dir(df.sparkSession):
+        return True
+    return _largest_group(df, group) <= limit
+
+
+def distributed_row_number(
+    df: DataFrame, group: Sequence[str], order: Sequence[str], name: str = "row_number", single_task_rows: int = SINGLE_TASK_ROWS
+) -> DataFrame:
     """``df`` with ``name`` = 1-based position of each row in its group under ``order`` (ascending, NULLs first).
 
     Equivalent to ``row_number() over (partition by group order by order)``
@@ -46,7 +70,7 @@ def distributed_row_number(df: DataFrame, group: Sequence[str], order: Sequence[
     may be empty (one numbering over the whole table).  Group values may be
     NULL (a group of their own).
     """
-    if not has_checkpoint_dir(df.sparkSession):
+    if _single_task(df, group, single_task_rows):
         w = Window.partitionBy(*group) if group else Window
         return df.withColumn(name, F.row_number().over(w.orderBy(*order)).cast("bigint"))
     keys = [*group, *order]
@@ -77,7 +101,9 @@ def distributed_row_number(df: DataFrame, group: Sequence[str], order: Sequence[
     return joined.select(*df.columns, number.cast("bigint").alias(name))
 
 
-def exact_medians(df: DataFrame, group: str, columns: Sequence[tuple[str, str]]) -> DataFrame:
+def exact_medians(
+    df: DataFrame, group: str, columns: Sequence[tuple[str, str]], single_task_rows: int = SINGLE_TASK_ROWS
+) -> DataFrame:
     """Per ``group`` value (every group with a non-NULL input): ``(output, input)`` exact medians.
 
     NULL inputs are skipped; a group whose inputs for a column are all NULL
@@ -85,12 +111,12 @@ def exact_medians(df: DataFrame, group: str, columns: Sequence[tuple[str, str]])
     one or two ranks are interpolated as ``lo + (hi - lo) / 2``, as Spark's
     ``percentile`` does.
     """
-    if not has_checkpoint_dir(df.sparkSession):
+    if _single_task(df, [group], single_task_rows):
         return df.groupBy(group).agg(*[F.median(src).alias(out) for out, src in columns])
     entries = [F.struct(F.lit(i).alias("m"), F.col(src).cast("double").alias("v")) for i, (_, src) in enumerate(columns)]
     long = df.select(F.col(group).alias("g"), F.inline(F.array(*entries))).filter(F.col("v").isNotNull())
     counts = long.groupBy("g", "m").agg(F.count(F.lit(1)).alias("n")).withColumnRenamed("g", "cg").withColumnRenamed("m", "cm")
-    ranked = distributed_row_number(long, ["g", "m"], ["v"], "rank")
+    ranked = distributed_row_number(long, ["g", "m"], ["v"], "rank", single_task_rows)
     ranked = ranked.join(counts, ranked["g"].eqNullSafe(counts["cg"]) & (ranked["m"] == counts["cm"]))
     lo = F.floor((F.col("n") + 1) / 2)
     hi = F.ceil((F.col("n") + 1) / 2)
