@@ -109,7 +109,7 @@ def _write_state(state: MergedState, root: str) -> None:
     for s, df in state.statements.items():
         write_table(df, _merged_path(root, s), REPORT_KEYS)
     replace_table(state.profile, path_of(root, "profile"))
-    state.rejects.write.mode("overwrite").parquet(path_of(root, "quarantine/payloads"))
+    state.rejects.write.parquet(path_of(root, "quarantine/payloads"))
 
 
 def rebuild(spark: SparkSession, state: MergedState, out: str, as_of: str) -> DataFrame:

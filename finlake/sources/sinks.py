@@ -3,9 +3,12 @@
 Tables are written as Parquet folders.  ``partitioned`` derives a partition
 column (month or year of a date) so readers that filter on it skip whole
 folders; ``clustered`` range-partitions by the table's keys and sorts within
-files so Parquet min/max statistics let readers skip row groups.  Overwrite
-replaces the whole folder; a path must not be read by the plan that
-overwrites it, so merges write a new folder (see ``finlake.streaming``).
+files so Parquet min/max statistics let readers skip row groups.
+
+Every writer creates a new folder and fails if the path exists: it never
+deletes what is already at a path it was given.  A table is replaced by
+writing its new version to a new folder (each refresh writes its own), which
+also keeps a plan from overwriting the files it reads.
 """
 
 from __future__ import annotations
@@ -29,7 +32,7 @@ def write_partitioned(
     partition_col: str,
     value: Column,
     cluster_by: Sequence[str] = (),
-    mode: str = "overwrite",
+    mode: str = "errorifexists",
     laid_out: bool = False,
 ) -> None:
     """Write ``df`` with a derived partition column, one folder per value.
@@ -51,11 +54,11 @@ def write_partitioned(
     out.sortWithinPartitions(*keys).write.mode(mode).partitionBy(partition_col).parquet(path)
 
 
-def write_clustered(df: DataFrame, path: str, keys: Sequence[str], mode: str = "overwrite") -> None:
+def write_clustered(df: DataFrame, path: str, keys: Sequence[str], mode: str = "errorifexists") -> None:
     """Write ``df`` range-partitioned and sorted by ``keys`` (1 to 3 columns)."""
     df.repartitionByRange(*keys).sortWithinPartitions(*keys).write.mode(mode).parquet(path)
 
 
 def replace_table(df: DataFrame, path: str) -> None:
-    """Replace a whole table (a dimension keeps no history)."""
-    df.write.mode("overwrite").parquet(path)
+    """Write the whole new version of a table that keeps no history (a dimension) to a new folder."""
+    df.write.parquet(path)

@@ -29,5 +29,5 @@ def read_universe_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_universe_csv(df: DataFrame, path: str) -> None:
-    """Write a selection as a CSV folder with a header row."""
-    df.write.mode("overwrite").csv(path, header=True)
+    """Write a selection as a new CSV folder with a header row (an existing folder is an error)."""
+    df.write.csv(path, header=True)

@@ -19,6 +19,9 @@ then merged into only the table partitions it touches:
 A batch retried after a failure reuses a complete staging folder instead of
 recomputing it, so a partially replaced table is never read back; the merge
 is idempotent, so replaying a batch changes nothing.
+
+The table folder belongs to the merge: its ``data`` partitions and its
+staging folders are the only files it replaces, always ones it wrote itself.
 """
 
 from __future__ import annotations
