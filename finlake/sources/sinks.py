@@ -26,6 +26,17 @@ def period_start(date: Column, grain: str) -> Column:
     return F.trunc(date, grain)
 
 
+def partitioned_layout(
+    df: DataFrame, partition_col: str, value: Column, cluster_by: Sequence[str] = (), laid_out: bool = False
+) -> DataFrame:
+    """``df`` with the partition column, range-partitioned and sorted by (partition value, ``cluster_by``)."""
+    keys = [partition_col, *cluster_by]
+    out = df.withColumn(partition_col, value)
+    if not laid_out:
+        out = out.repartitionByRange(*keys)
+    return out.sortWithinPartitions(*keys)
+
+
 def write_partitioned(
     df: DataFrame,
     path: str,
@@ -45,13 +56,10 @@ def write_partitioned(
     ``laid_out=True`` when ``df`` is read from files already partitioned and
     clustered this way: they are rewritten without a shuffle.
     """
-    keys = [partition_col, *cluster_by]
-    out = df.withColumn(partition_col, value)
-    if not laid_out:
-        out = out.repartitionByRange(*keys)
     # With ``laid_out`` the input is read from files already written this way
     # (one partition value and key range per file): no shuffle, only a local sort.
-    out.sortWithinPartitions(*keys).write.mode(mode).partitionBy(partition_col).parquet(path)
+    out = partitioned_layout(df, partition_col, value, cluster_by, laid_out)
+    out.write.mode(mode).partitionBy(partition_col).parquet(path)
 
 
 def write_clustered(df: DataFrame, path: str, keys: Sequence[str], mode: str = "errorifexists") -> None:

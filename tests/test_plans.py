@@ -32,3 +32,16 @@ def test_price_scan_reads_only_needed_columns(spark):
     plan = plan_of(jobs.latest_price(spark, data_dir("sf0.001")))
     # Unused merged columns are pruned from the aggregate and from the scan.
     assert "ReadSchema: struct<ticker:string,date:string,close:double,fetched_at:timestamp>" in plan
+
+
+def test_partitioned_writes_split_a_busy_month_over_tasks(spark):
+    from pyspark.sql import functions as F
+
+    from finlake.sources.sinks import partitioned_layout
+
+    staged = jobs.stage_prices(spark, data_dir("sf0.001"))
+    layout = partitioned_layout(staged, "price_month", F.trunc("measurement_date", "month"), ["stock_ticker", "measurement_date"])
+    plan = plan_of(layout)
+    # Range partitioning on the month and the keys, not a hash of the month alone.
+    assert "rangepartitioning(price_month" in plan and "stock_ticker" in plan.split("rangepartitioning(")[1][:200]
+    assert "hashpartitioning(price_month" not in plan
