@@ -38,7 +38,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from finlake.session import has_checkpoint_dir
+from finlake.session import checkpoint_root
 
 _ROW_BITS = 33  # monotonically_increasing_id: partition index above bit 33, row index below
 
@@ -55,7 +55,7 @@ def _largest_group(df: DataFrame, group: Sequence[str]) -> int:
 
 
 def _single_task(df: DataFrame, group: Sequence[str], limit: int) -> bool:
-    if not has_checkpoint_dir(df.sparkSession):
+    if not checkpoint_root(df.sparkSession):
         return True
     return _largest_group(df, group) <= limit
 

@@ -7,6 +7,8 @@ that are read from the active session (such as ``spark.checkpoint.dir``).
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,57 +37,45 @@ def build_session(master: str = "local[*]", app_name: str = "finlake", conf: dic
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints and written tables.
+    """The shared folder for checkpoints and intermediate tables (``spark.checkpoint.dir``).
 
-    Read from ``spark.checkpoint.dir``; the caller sets it (a cluster names a
-    shared file system there).  Raises when it is unset, because a
-    machine-local default would not survive the loss of an executor.
+    A cluster names a shared file system there.  Where the setting is absent
+    and the session runs on one machine (``local[...]``), a new temporary
+    folder of that machine is taken.  On a cluster without the setting this
+    raises, because executors would not see each other's local files.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; set it to a shared folder")
+        if not re.fullmatch(r"local(\[.*\])?", sc.master):
+            raise RuntimeError("spark.checkpoint.dir is not set; set it to a folder that all executors share")
+        root = tempfile.mkdtemp(prefix="finlake-")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
-def has_checkpoint_dir(spark: SparkSession) -> bool:
-    """Whether a checkpoint folder is set (making it the context's folder when only configured)."""
-    sc = spark.sparkContext
-    if sc.getCheckpointDir():
-        return True
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        sc.setCheckpointDir(configured)
-        return True
-    return False
-
-
 def materialize(df: DataFrame) -> DataFrame:
     """Cut the lineage of a small intermediate table that several branches of a plan read.
 
-    With a checkpoint folder set (``spark.checkpoint.dir``) the table is
-    written there once with a reliable checkpoint and every reader scans the
-    files, so a lost executor recomputes from shared storage.  Without one
-    the plan is returned unchanged and each branch recomputes it.
+    The table is written once with a reliable checkpoint and every reader
+    scans the files, so a lost executor recomputes from shared storage.
     """
-    if not has_checkpoint_dir(df.sparkSession):
-        return df
+    checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
 
 
-def output_root(spark: SparkSession) -> str:
-    """Where jobs that write tables put them when the caller names no folder.
+def fresh_dir(spark: SparkSession, label: str) -> str:
+    """A new, unique folder path under :func:`checkpoint_root` for one run."""
+    return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
-    The checkpoint root when set, else the session's warehouse folder (the
-    cluster's configured location for managed tables).
-    """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = spark.conf.get("spark.sql.warehouse.dir")
-    return root.rstrip("/")
 
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written once as Parquet under :func:`checkpoint_root` and read back.
 
-def fresh_dir(spark: SparkSession, label: str) -> str:
-    """A new, unique folder path under :func:`output_root` for one run."""
-    return f"{output_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+    Like :func:`materialize`, but later readers scan only the columns they
+    need, and Spark knows the table's size when it picks join strategies.
+    """
+    path = fresh_dir(df.sparkSession, label)
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
