@@ -1,7 +1,7 @@
 """Removal of passages that repeat across documents, by overlapping windows of three lines.
 
-A line here ends at a line break or at punctuation followed by a space, so a
-passage is found inside a paragraph too.  Every three consecutive lines are
+A line here ends at a line break or at a clause's punctuation, so a passage is
+found inside a paragraph too.  Every three consecutive lines are
 hashed; where a window occurs again anywhere in the corpus, all but its first
 occurrence go.  Covered lines are merged into runs, so a long passage is cut
 out in one piece.
@@ -19,37 +19,34 @@ from pyspark.sql import functions as F
 LINES = 3
 MIN_BYTES = 40  # shorter windows ("Yes. No. Yes.") repeat by chance
 
-_LINE_ENDS = r"(?<=\n|[.,;:?]!{0,2} |[^!]! )"
+_LINE_END = "[\n.,;:?]"
 
 
 def lines(text: Column) -> Column:
     """``text`` cut after each line end; joined, the lines are the text again."""
-    return F.split(text, _LINE_ENDS)
+    return F.split(text, f"(?<={_LINE_END})")
 
 
 def line_windows(docs: DataFrame) -> DataFrame:
     """``id``, position and hash of every window of three lines (of 40 bytes or more)."""
-    window = """
-        transform(sequence(0, size(lines) - 3), i -> struct(
-            i as first_line,
-            if(octet_length(lines[i]) + octet_length(lines[i + 1]) + octet_length(lines[i + 2]) >= {least},
-               xxhash64(lines[i], lines[i + 1], lines[i + 2]), null) as window))
-    """.format(least=MIN_BYTES)
+    bare = docs.where("id is not null").select("id", F.split("text", _LINE_END).alias("lines"))
+    bare = bare.where(F.size("lines") >= LINES)
+    own = [F.slice("lines", k + 1, F.size("lines") - LINES + 1).alias(f"line{k}") for k in range(LINES)]
+    window = [f"window.line{k}" for k in range(LINES)]
     return (
-        docs.where("id is not null")
-        .select("id", lines(F.col("text")).alias("lines"))
-        .where(F.size("lines") >= LINES)
-        .select("id", F.inline(F.expr(window)))
-        .where("window is not null")
+        bare.select("id", F.posexplode(F.arrays_zip(*own)).alias("first_line", "window"))
+        .where(sum((F.octet_length(line) for line in window), F.lit(0)) >= MIN_BYTES)
+        .select("id", "first_line", F.xxhash64(*window).alias("window"))
     )
 
 
 def repeated_runs(docs: DataFrame) -> DataFrame:
     """Per document the runs of lines that occurred before: ``id``, ``runs`` (array of first and last line)."""
     windows = line_windows(docs)
-    place = F.struct("id", "first_line")
-    repeated = windows.groupBy("window").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
-    later = windows.join(repeated.drop("n"), "window").where(place != F.col("first")).select("id", "first_line")
+    repeated = windows.groupBy("window").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1")
+    again = windows.join(repeated.drop("n"), "window").repartition("id")
+    before = F.dense_rank().over(Window.partitionBy("id", "window").orderBy("first_line"))
+    later = again.withColumn("nth", before).where("id <> first or nth > 1").select("id", "first_line")
     own = Window.partitionBy("id").orderBy("first_line")
     gap = F.col("first_line") > F.lag("first_line").over(own) + LINES
     runs = later.withColumn("gap", F.coalesce(gap, F.lit(True)).cast("int")).withColumn("run", F.sum("gap").over(own))

@@ -4,7 +4,7 @@ PASSAGE = "".join(f"Clause number {i} of the shared passage, which goes on. " fo
 
 
 def own(i, n=6):
-    return "".join(f"Own sentence {i}.{k} says something else here. " for k in range(n))
+    return "".join(f"Own sentence {i}-{k} says something else here. " for k in range(n))
 
 
 def cut(spark, rows):
@@ -20,7 +20,7 @@ def test_later_occurrences_go_and_the_rest_stays(spark):
     found = {r.doc_id: r.text for r in cut(spark, rows)}
     assert found[1] == rows[0][1] and found[50] == rows[29][1] and found[51] == rows[30][1]
     assert all(found[i] == own(i) + own(i + 100) for i in range(2, 30))
-    assert found[52].count("Own sentence 52.2") == 1
+    assert found[52].count("Own sentence 52-2") == 1
 
 
 def test_odd_rows_stay(spark):
