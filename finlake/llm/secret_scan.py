@@ -98,9 +98,9 @@ def same_document(a: DataFrame, b: DataFrame) -> Column:
 
 def trigram_index(docs: DataFrame, trigrams: Sequence[str]) -> DataFrame:
     """Postings (``trigram``, ``id``, ``text_hash``): which documents hold which of ``trigrams``, in any case."""
-    folded = F.lower("text")
-    present = F.array_compact(F.array(*(F.when(folded.contains(t), t) for t in trigrams)))
-    return docs.select("id", "text_hash", F.explode(present).alias("trigram"))
+    folded = docs.select("id", "text_hash", F.lower("text").alias("text"))
+    present = F.array_compact(F.array(*(F.when(F.contains("text", F.lit(t)), t) for t in trigrams)))
+    return folded.select("id", "text_hash", F.explode(present).alias("trigram"))
 
 
 def candidates(docs: DataFrame, rules: Sequence[SecretRule]) -> DataFrame:
