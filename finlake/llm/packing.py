@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from finlake.llm.token_ids import encoder
+from finlake.llm.token_ids import SLICE_BYTES, encoder
 from finlake.llm.word_blocks import text_slices
 from finlake.session import stored
 
@@ -100,7 +100,7 @@ def token_pieces(
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch, "text"):
+            for part in text_slices(batch, "text", SLICE_BYTES):
                 ids, bounds = encoder(tokenizer_path).encode(part["text"], end_id)
                 pieces = -(-np.diff(bounds) // capacity)
                 text = np.repeat(np.arange(len(pieces)), pieces)

@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from finlake.llm.token_ids import encoder
+from finlake.llm.token_ids import SLICE_BYTES, encoder
 from finlake.llm.word_blocks import text_slices
 
 BLOCK = 256
@@ -101,7 +101,7 @@ def write_token_files(
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, before = TaskContext.get().partitionId(), 0
         for batch in batches:
-            for part in text_slices(batch, "text"):
+            for part in text_slices(batch, "text", SLICE_BYTES):
                 ids, bounds = encoder(tokenizer_path).encode(part["text"], end_id)
                 yield pa.RecordBatch.from_arrays(
                     [

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import functools
 import re
+from array import array
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,9 @@ _WHITE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\
 _WORD = f"[A-Za-zÀ-ÖØ-öø-ÿ]+(?=[.,{_WHITE}]|\\Z)|[^{_WHITE}]+"
 
 
+SLICE_BYTES = 6_000_000  # text to encode at a time: the more, the fewer distinct chunks per word
+
+
 class ChunkEncoder:
     """Encodes texts with a tokenizer file, remembering up to ``remember`` chunks.
 
@@ -66,7 +70,7 @@ class ChunkEncoder:
         parts = {piece: self._chunks(piece) for piece in pieces}
         new = list(set().union(*parts.values()).difference(self._known))
         encodings = self._tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        self._known.update((chunk, np.array(e.ids, "<u4").tobytes()) for chunk, e in zip(new, encodings))
+        self._known.update((chunk, array("I", e.ids).tobytes()) for chunk, e in zip(new, encodings))
         self._known.update((piece, b"".join(map(self._known.__getitem__, own))) for piece, own in parts.items())
 
     def _forget(self, new: list[str]) -> None:
