@@ -1,126 +1,55 @@
-"""Exact ranks and medians per group without gathering a group in one task.
+"""Exact medians per group without gathering a group in one task.
 
-An exact median needs each value's rank within its group.  Spark's
-``percentile``/``median`` aggregate keeps every distinct value of a group in
-one task's buffer, and ``row_number`` over a window sends a whole group (or,
-with no partition key, the whole table) to one task: a group holding a third
-of all rows would be one task's work.  Here the rows are range-partitioned
-by (group, order) instead, so a large group spans many partitions, each
-sorted:
-
-1. every row gets its position inside its partition
-   (``monotonically_increasing_id`` after a sort within partitions);
-2. a small table counts each group's rows per partition (one row per group
-   and partition) and, with a window over partitions, the rows of that group
-   in earlier partitions;
-3. a row's rank in its group is the earlier rows plus its position among
-   its group's rows in its partition.
-
-The numbered rows are written once with a reliable checkpoint (under
-``spark.checkpoint.dir``) before they are read by both branches: range
-boundaries come from sampling, and two evaluations could draw different
-boundaries.
-
-The range-partitioned path costs a few extra jobs, so it is used only where
-it is needed: a small aggregate first finds the largest group, and groups
-of at most ``SINGLE_TASK_ROWS`` rows, a size one task holds safely, use
-Spark's own window and ``median`` (same results).  Without a checkpoint
-folder the operators always use Spark's own functions.
-
-Rows that tie on the order get distinct but arbitrary ranks; a value looked
-up by rank does not depend on which.
+Spark's ``median`` keeps every distinct value of a group in one task's
+buffer.  Here values are first counted in buckets that grow with their
+magnitude, so a group is at most a few thousand counts however many rows it
+has.  The counts tell which bucket holds the middle of the group, and only
+that bucket's values are ranked, equal ones as one row.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from finlake.session import checkpoint_root
-
-_ROW_BITS = 33  # monotonically_increasing_id: partition index above bit 33, row index below
-
-# Largest group one task may rank or hold whole (about 16 MB of doubles).
-# Groups up to this size use Spark's own window or median; a larger group
-# takes the range-partitioned path.
-SINGLE_TASK_ROWS = 1_000_000
-
-
-def _largest_group(df: DataFrame, group: Sequence[str]) -> int:
-    """Rows in the largest group (a small aggregate, combined map-side; one value reaches the driver)."""
-    counts = df.groupBy(*group).agg(F.count(F.lit(1)).alias("n")) if group else df.agg(F.count(F.lit(1)).alias("n"))
-    return counts.agg(F.max("n")).first()[0] or 0
-
-
-def _single_task(df: DataFrame, group: Sequence[str], limit: int) -> bool:
-    if not checkpoint_root(df.sparkSession):
-        return True
-    return _largest_group(df, group) <= limit
+from finlake.session import materialize
 
+# Order-preserving buckets: about 1.5 % wide for large values, finer near zero.
+_BUCKET = "cast(floor(greatest(least(signum(v) * ln(1 + abs(v) * 1e6) * 64, 1e9D), -1e9D)) as bigint)"
 
-def distributed_row_number(
-    df: DataFrame, group: Sequence[str], order: Sequence[str], name: str = "row_number", single_task_rows: int = SINGLE_TASK_ROWS
-) -> DataFrame:
-    """``df`` with ``name`` = 1-based position of each row in its group under ``order`` (ascending, NULLs first).
-
-    Equivalent to ``row_number() over (partition by group order by order)``
-    when ``order`` has no ties, but no group is held by one task.  ``group``
-    may be empty (one numbering over the whole table).  Group values may be
-    NULL (a group of their own).
-    """
-    if _single_task(df, group, single_task_rows):
-        w = Window.partitionBy(*group) if group else Window
-        return df.withColumn(name, F.row_number().over(w.orderBy(*order)).cast("bigint"))
-    keys = [*group, *order]
-    # An explicit partition count: adaptive execution never coalesces or
-    # splits such a shuffle, so partition ids are the same in every branch.
-    n_parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n_parts, *keys).sortWithinPartitions(*keys)
-    ranged = ranged.withColumn("__id", F.monotonically_increasing_id())
-    ranged = ranged.withColumn("__p", F.shiftright("__id", _ROW_BITS)).withColumn(
-        "__i", F.col("__id").bitwiseAND((1 << _ROW_BITS) - 1)
-    )
-    ranged = ranged.checkpoint(eager=True)
-
-    gcols = list(group)
-    parts = ranged.groupBy(*gcols, "__p").agg(F.min("__i").alias("__first"), F.count(F.lit(1)).alias("__cnt"))
-    earlier = (Window.partitionBy(*gcols) if gcols else Window).orderBy("__p").rowsBetween(Window.unboundedPreceding, -1)
-    parts = parts.select(
-        *[F.col(g).alias(f"__k_{g}") for g in gcols],
-        F.col("__p").alias("__pp"),
-        "__first",
-        F.coalesce(F.sum("__cnt").over(earlier), F.lit(0)).alias("__before"),
-    )
-    cond: Column = ranged["__p"] == parts["__pp"]
-    for g in gcols:
-        cond = cond & ranged[g].eqNullSafe(parts[f"__k_{g}"])
-    joined = ranged.join(parts, cond)
-    number = F.col("__before") + F.col("__i") - F.col("__first") + 1
-    return joined.select(*df.columns, number.cast("bigint").alias(name))
 
-
-def exact_medians(
-    df: DataFrame, group: str, columns: Sequence[tuple[str, str]], single_task_rows: int = SINGLE_TASK_ROWS
-) -> DataFrame:
-    """Per ``group`` value (every group with a non-NULL input): ``(output, input)`` exact medians.
+def exact_medians(df: DataFrame, group: str, columns: Sequence[tuple[str, str]]) -> DataFrame:
+    """Per ``group`` value: ``(output, input)`` exact medians.
 
     NULL inputs are skipped; a group whose inputs for a column are all NULL
     gets NULL for it.  A NULL group value is a group of its own.  The middle
     one or two ranks are interpolated as ``lo + (hi - lo) / 2``, as Spark's
     ``percentile`` does.
     """
-    if _single_task(df, [group], single_task_rows):
-        return df.groupBy(group).agg(*[F.median(src).alias(out) for out, src in columns])
-    entries = [F.struct(F.lit(i).alias("m"), F.col(src).cast("double").alias("v")) for i, (_, src) in enumerate(columns)]
-    long = df.select(F.col(group).alias("g"), F.inline(F.array(*entries))).filter(F.col("v").isNotNull())
-    counts = long.groupBy("g", "m").agg(F.count(F.lit(1)).alias("n")).withColumnRenamed("g", "cg").withColumnRenamed("m", "cm")
-    ranked = distributed_row_number(long, ["g", "m"], ["v"], "rank", single_task_rows)
-    ranked = ranked.join(counts, ranked["g"].eqNullSafe(counts["cg"]) & (ranked["m"] == counts["cm"]))
-    lo = F.floor((F.col("n") + 1) / 2)
-    hi = F.ceil((F.col("n") + 1) / 2)
-    middle = ranked.filter((F.col("rank") == lo) | (F.col("rank") == hi))
-    med = middle.groupBy("g", "m").agg((F.min("v") + (F.max("v") - F.min("v")) * 0.5).alias("med"))
-    wide = med.groupBy("g").agg(*[F.max(F.when(F.col("m") == i, F.col("med"))).alias(out) for i, (out, _) in enumerate(columns)])
-    return wide.withColumnRenamed("g", group)
+    rows = materialize(df.select(F.col(group).alias("g"), *(F.col(src).cast("double").alias(out) for out, src in columns)))
+    entries = [F.struct(F.lit(i).alias("m"), F.col(out).alias("v")) for i, (out, _) in enumerate(columns)]
+    values = rows.select("g", F.inline(F.array(*entries))).where("v is not null").withColumn("bucket", F.expr(_BUCKET))
+
+    own = Window.partitionBy("g", "m")
+    counts = values.groupBy("g", "m", "bucket").agg(F.count("*").alias("n"))
+    counts = counts.withColumns(
+        {"before": F.sum("n").over(own.orderBy("bucket")) - F.col("n"), "total": F.sum("n").over(own)}
+    )
+    counts = counts.withColumns({"lo": F.expr("(total + 1) div 2"), "hi": F.expr("(total + 2) div 2")})
+    middle = counts.where("before < hi and before + n >= lo").select(
+        F.col("g").alias("mg"), F.col("m").alias("mm"), F.col("bucket").alias("mb"), "before", "lo", "hi"
+    )
+    inside = values.join(
+        middle, values["g"].eqNullSafe(middle["mg"]) & (values["m"] == middle["mm"]) & (values["bucket"] == middle["mb"])
+    )
+    inside = inside.groupBy("g", "m", "bucket", "before", "lo", "hi", "v").agg(F.count("*").alias("n"))
+    last = F.col("before") + F.sum("n").over(Window.partitionBy("g", "m", "bucket").orderBy("v"))
+    ranked = inside.withColumn("last", last).where("last >= lo and last - n < hi")
+    medians = ranked.groupBy("g", "m").agg((F.min("v") + (F.max("v") - F.min("v")) * 0.5).alias("med"))
+    wide = medians.groupBy(F.col("g").alias("_g")).agg(
+        *(F.max(F.when(F.col("m") == i, F.col("med"))).alias(out) for i, (out, _) in enumerate(columns))
+    )
+    groups = rows.select(F.col("g").alias(group)).distinct()
+    return groups.join(wide, groups[group].eqNullSafe(wide["_g"]), "left").drop("_g")

@@ -7,10 +7,9 @@ company name (the first listed), then the k largest by market cap.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from finlake.operators.median import distributed_row_number
 from finlake.operators.ranking import first_per_group, top_k
 from finlake.schemas import UNIVERSE_ATTRIBUTES
 from finlake.sources.html import table_column
@@ -26,9 +25,9 @@ def constituents_from_html(pages: DataFrame) -> DataFrame:
 def listed_positions(constituents: DataFrame) -> DataFrame:
     """Distinct normalised symbols with their first listing position (1-based, by page then row).
 
-    A symbol listed twice keeps its first position.  Positions are numbered
-    across all pages with a range-partitioned row number, so no single task
-    holds the whole listing.
+    A symbol listed twice keeps its first position.  Rows are numbered within
+    their page and follow the rows of all earlier pages; only one count per
+    page is summed in order.
     """
     syms = constituents.select(
         F.translate(F.col("symbol"), ".", "-").alias("ticker"), "page_id", "row_position"
@@ -36,8 +35,11 @@ def listed_positions(constituents: DataFrame) -> DataFrame:
     first = syms.groupBy("ticker").agg(F.min(F.struct("page_id", "row_position")).alias("at")).select(
         "ticker", F.col("at.page_id").alias("page_id"), F.col("at.row_position").alias("row_position")
     )
-    numbered = distributed_row_number(first, [], ["page_id", "row_position"], "position")
-    return numbered.select("ticker", "position")
+    pages = first.groupBy("page_id").agg(F.count("*").alias("rows"))
+    pages = pages.select("page_id", (F.sum("rows").over(Window.orderBy("page_id")) - F.col("rows")).alias("before"))
+    within = F.row_number().over(Window.partitionBy("page_id").orderBy("row_position"))
+    numbered = first.withColumn("within", within).join(pages, "page_id")
+    return numbered.select("ticker", (F.col("before") + F.col("within")).alias("position"))
 
 
 def dedupe_by_display_name(constituents: DataFrame, attributes: DataFrame) -> DataFrame:

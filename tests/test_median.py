@@ -1,4 +1,4 @@
-"""The distributed exact median against Python's own median, on skewed rows built here."""
+"""Exact medians against Python's own, on skewed rows built here."""
 
 import random
 import statistics
@@ -16,36 +16,34 @@ def test_exact_medians_match_brute_force(spark):
         rows.append((group, a, b))
     rows.append(("lonely", 5.0, None))
     df = spark.createDataFrame(rows, "g string, a double, b double").repartition(7)
-    # A limit of 0 forces the range-partitioned path; the default takes Spark's median here.
-    got = {r["g"]: (r["ma"], r["mb"]) for r in exact_medians(df, "g", [("ma", "a"), ("mb", "b")], single_task_rows=0).collect()}
-    small = {r["g"]: (r["ma"], r["mb"]) for r in exact_medians(df, "g", [("ma", "a"), ("mb", "b")]).collect()}
+    got = {r["g"]: (r["ma"], r["mb"]) for r in exact_medians(df, "g", [("ma", "a"), ("mb", "b")]).collect()}
 
     def brute(group, idx):
         values = [r[idx] for r in rows if r[0] == group and r[idx] is not None]
         return statistics.median(values) if values else None
 
     groups = {r[0] for r in rows}
-    assert set(got) == groups == set(small)
-    for result in (got, small):
-        for g in groups:
-            for idx, value in zip((1, 2), result[g]):
-                expected = brute(g, idx)
-                assert (value is None and expected is None) or abs(value - expected) < 1e-12
-
-
-def test_distributed_row_number_equals_a_window_row_number(spark):
-    from pyspark.sql import Window
-    from pyspark.sql import functions as F
-
-    from finlake.operators.median import distributed_row_number
-
-    rows = [("hot" if i % 2 else ("cold" if i % 5 else None), i * 7 % 101, i) for i in range(3000)]
-    df = spark.createDataFrame(rows, "g string, a int, b int").repartition(6)
-    mine = distributed_row_number(df, ["g"], ["a", "b"], "rn", single_task_rows=0)
-    ref = df.withColumn("rn", F.row_number().over(Window.partitionBy("g").orderBy("a", "b")).cast("bigint"))
-    def key(r):
-        return (r["g"] is None, r["g"] or "", r["a"], r["b"], r["rn"])
-
-    assert sorted(mine.collect(), key=key) == sorted(ref.collect(), key=key)
-    whole = distributed_row_number(df, [], ["a", "b"], "rn", single_task_rows=0)
-    assert sorted(r["rn"] for r in whole.collect()) == list(range(1, 3001))
+    assert set(got) == groups
+    for g in groups:
+        for idx, value in zip((1, 2), got[g]):
+            expected = brute(g, idx)
+            assert (value is None and expected is None) or abs(value - expected) < 1e-12
+
+
+def test_a_hot_group_is_counted_not_gathered(spark):
+    """No aggregate that holds all of a group's values in one task."""
+    df = spark.range(2000).selectExpr("'hot' as g", "cast(id % 997 as double) as a")
+    medians = exact_medians(df, "g", [("m", "a")])
+    assert medians.collect()[0]["m"] == statistics.median(float(i % 997) for i in range(2000))
+    plan = medians._jdf.queryExecution().optimizedPlan().toString()
+    assert "percentile" not in plan and "median" not in plan
+
+
+def test_positions_number_rows_across_pages(spark):
+    from finlake.plans.universe import listed_positions
+
+    rows = [(page, row, f"S{(page * 7 + row) % 40}") for page in (3, 1, 2) for row in range(1, 21)]
+    listed = spark.createDataFrame(rows, "page_id long, row_position long, symbol string").repartition(5)
+    found = {r.ticker: r.position for r in listed_positions(listed).collect()}
+    order = list(dict.fromkeys(symbol for _, _, symbol in sorted(rows)))
+    assert found == {symbol: i + 1 for i, symbol in enumerate(order)}
