@@ -61,6 +61,12 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def _remove(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this run has written."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
 def _join(*parts: str) -> str:
     return str(PurePosixPath(parts[0]).joinpath(*parts[1:])) if "://" not in parts[0] else "/".join(p.strip("/") for p in parts)
 
@@ -69,15 +75,23 @@ def _merge_into_partitions(
     batch: DataFrame,
     batch_id: int,
     table: str,
+    checkpoint: str,
     part_col: str,
     merge: Callable[[DataFrame, DataFrame], DataFrame],
     cluster_by: tuple[str, ...] = (),
 ) -> None:
-    """Merge ``batch`` (already carrying ``part_col``) into the partitions of ``table`` it touches."""
+    """Merge ``batch`` (already carrying ``part_col``) into the partitions of ``table`` it touches.
+
+    The result is staged inside the stream's ``checkpoint`` folder first, as
+    the partitions it replaces are read for it.  A batch that stopped halfway
+    finds it there.  Another stream over the same table has its own
+    checkpoint, and so never takes a staged result that isn't its own.
+    """
     spark = batch.sparkSession
     data = _join(table, "data")
-    staged = _join(table, "_staging", f"batch={batch_id}")
-    if not _exists(spark, _join(staged, "_SUCCESS")):
+    staged = _join(checkpoint, "staged", f"batch={batch_id}")
+    made_here = not _exists(spark, _join(staged, "_SUCCESS"))
+    if made_here:
         # The touched partition values are bounded by the calendar (months or years).
         touched = [r[0] for r in batch.select(part_col).distinct().collect()]
         if _exists(spark, data):
@@ -89,6 +103,8 @@ def _merge_into_partitions(
         merged = merged.repartitionByRange(*keys).sortWithinPartitions(*keys)
         merged.write.mode("overwrite").partitionBy(part_col).parquet(staged)
     spark.read.parquet(staged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(part_col).parquet(data)
+    if made_here:
+        _remove(spark, staged)
 
 
 def _run(spark: SparkSession, source: str, schema: str, checkpoint: str, handler, max_files: int | None) -> StreamingQuery:
@@ -119,7 +135,7 @@ def price_stream_merge(
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = price_rows(restrict_to_universe(batch, universe))
         reduced = latest_per_key(rows, PRICE_KEYS, "fetched_at", values).withColumn(PRICE_PART, F.trunc("trade_date", "month"))
-        _merge_into_partitions(reduced, batch_id, table, PRICE_PART, merge, ("ticker", "trade_date"))
+        _merge_into_partitions(reduced, batch_id, table, checkpoint, PRICE_PART, merge, ("ticker", "trade_date"))
 
     return _run(spark, source, PRICE_LANDING_SCHEMA, checkpoint, handle, max_files)
 
@@ -152,7 +168,7 @@ def statement_stream_merge(
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = statement_rows(restrict_to_universe(batch, universe)).withColumn(CELL_PART, F.year("report_date"))
         rows = _winning_cells(rows.select(*REPORT, CELL_PART, "column_name", "value", "load_id", "fetched_at"))
-        _merge_into_partitions(rows, batch_id, table, CELL_PART, merge, ("statement", "ticker", "report_date"))
+        _merge_into_partitions(rows, batch_id, table, checkpoint, CELL_PART, merge, ("statement", "ticker", "report_date"))
         # Rewrite the wide tables' partitions for the touched years (bounded by the calendar).
         touched = [r[0] for r in rows.select(CELL_PART).distinct().collect()]
         state = read_statement_state(spark, table).filter(F.col(CELL_PART).isin(touched))

@@ -48,9 +48,9 @@ def test_replayed_batch_changes_nothing(spark, tmp_path):
         return latest_per_key(current.unionByName(batch), ["ticker", "trade_date", stream.PRICE_PART], "fetched_at",
                               ["open", "high", "low", "close", "volume", "load_id", "fetched_at"])
 
-    stream._merge_into_partitions(rows, 0, table, stream.PRICE_PART, keep_latest)
+    stream._merge_into_partitions(rows, 0, table, str(tmp_path / "checkpoint"), stream.PRICE_PART, keep_latest)
     before = sorted(stream.read_price_table(spark, table).collect())
-    stream._merge_into_partitions(rows, 0, table, stream.PRICE_PART, keep_latest)
+    stream._merge_into_partitions(rows, 0, table, str(tmp_path / "checkpoint"), stream.PRICE_PART, keep_latest)
     assert sorted(stream.read_price_table(spark, table).collect()) == before
 
 
@@ -69,3 +69,14 @@ def test_statement_stream_handles_a_fetch_split_over_runs(spark, tmp_path):
     assert (wide[0]["total_revenue"], wide[0]["net_income"], wide[0]["gross_profit"]) == (5.0, 2.0, None)
     batch = ingest.statements_merged(old.unionByName(new_part1).unionByName(new_part2), universe, SPECS["income"])
     assert sorted(stream.read_statement_table(spark, table, "income").collect()) == sorted(batch.collect())
+
+
+def test_a_new_checkpoint_over_an_existing_table_loses_no_file(spark, tmp_path):
+    universe = universe_tickers(spark.createDataFrame([(1, "A")], "line_no bigint, ticker string"))
+    table = str(tmp_path / "table")
+    for run, day in (("one", "2024-01-02"), ("two", "2024-01-03")):
+        bars(spark, [("A", day, 1.0, t(4))]).write.parquet(str(tmp_path / run))
+        stream.price_stream_merge(spark, str(tmp_path / run), table, str(tmp_path / f"{run}-checkpoint"), universe)
+    days = [r["trade_date"].isoformat() for r in stream.read_price_table(spark, table).collect()]
+    assert sorted(days) == ["2024-01-02", "2024-01-03"]
+    assert not list(tmp_path.glob("*/staged/batch*"))
