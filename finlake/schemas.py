@@ -154,7 +154,7 @@ UNIVERSE_ATTRIBUTES = (
 PAYLOAD_SCHEMA = (
     "shortName string, longName string, sector string, sectorKey string, sectorDisplay string, "
     "industry string, industryKey string, industryDisplay string, fullTimeEmployees bigint, "
-    "longBusinessSummary string, city string, state string, country string, marketCap bigint"
+    "longBusinessSummary string, city string, state string, country string, marketCap double"
 )
 
 # Snapshot balances taken from the newest joined quarter, in output order.

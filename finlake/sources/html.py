@@ -18,19 +18,33 @@ ENTITIES = (
     ("&lt;", "<"),
     ("&gt;", ">"),
     ("&quot;", '"'),
-    ("&#39;", "'"),
     ("&apos;", "'"),
     ("&nbsp;", " "),
     ("&amp;", "&"),
 )
 
 
+_NUMBER = "&#([0-9]{1,7}|[xX][0-9a-fA-F]{1,6});"
+
+
+def decode_numbers(text: Column) -> Column:
+    """``text`` with decimal and hexadecimal character references decoded."""
+
+    def decoded(part: Column) -> Column:
+        number = F.regexp_extract(part, "^" + _NUMBER, 1)
+        code = F.when(number.rlike("^[xX]"), F.substring(number, 2, 6)).otherwise(F.conv(number, 10, 16))
+        char = F.decode(F.unhex(F.lpad(code, 8, "0")), "UTF-32")
+        return F.when(number == "", part).otherwise(F.concat(char, F.regexp_replace(part, "^" + _NUMBER, "")))
+
+    return F.array_join(F.transform(F.split(text, f"(?={_NUMBER})"), decoded), "")
+
+
 def cell_text(raw: Column) -> Column:
     """A cell's text: tags removed, entities decoded, surrounding white space trimmed."""
-    c = F.regexp_replace(raw, r"<[^>]*>", "")
+    c = decode_numbers(F.regexp_replace(raw, r"<[^>]*>", ""))
     for entity, char in ENTITIES:
         c = F.replace(c, F.lit(entity), F.lit(char))
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+    return F.regexp_replace(c, r"^[\s\u00a0]+|[\s\u00a0]+$", "")
 
 
 def _cells(row: Column, tag: str) -> Column:

@@ -18,12 +18,15 @@ def is_json_object(payload: Column) -> Column:
     """True when ``payload`` is exactly one well-formed JSON object.
 
     ``json_object_keys`` is NULL unless the text starts with a whole
-    object; wrapping the text in brackets and parsing it as an array
-    rejects anything after that object.
+    object.  Anything after it breaks the text as the one element of an array
+    or as the one value of an object: a bracket or brace that closes one of
+    them early is an error in the other.  Single quotes aren't JSON.
     """
+    strict = {"allowSingleQuotes": "false"}
     keys_ok = F.json_object_keys(payload).isNotNull()
-    single = F.size(F.from_json(F.concat(F.lit("["), payload, F.lit("]")), "array<string>")) == 1
-    return F.coalesce(keys_ok & single, F.lit(False))
+    element = F.from_json(F.concat(F.lit("["), payload, F.lit("]")), "array<string>", strict)
+    value = F.from_json(F.concat(F.lit('{"value":'), payload, F.lit("}")), "map<string, string>", strict)
+    return F.coalesce(keys_ok & (F.size(element) == 1) & (F.size(value) == 1), F.lit(False))
 
 
 def payload_rejects(payloads: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from finlake.operators.merge import latest_per_key, upsert
 from finlake.plans import ingest, universe
 from finlake.schemas import INCOME
-from finlake.sources.payloads import payload_rejects
+from finlake.sources.payloads import parsed_payloads, payload_rejects
 from finlake.sources.universe import universe_tickers
 
 UTC = dt.timezone.utc
@@ -222,3 +222,28 @@ def test_merge_restricted_to_keys_equals_filtered_full_merge(spark):
     assert sorted(ingest.merged_prices_at(bars, u, wanted).collect()) == sorted(full.collect())
     last = {r["ticker"]: r["trade_date"] for r in ingest.latest_trade_dates(bars, u).collect()}
     assert last == {"A": dt.date(2024, 1, 4), "B": dt.date(2024, 1, 2)}
+
+
+def test_payloads_are_parsed_strictly(spark):
+    # Deliberately broken payloads, made up for the test.
+    texts = {
+        "good": '{"marketCap": 1.5e12, "x": [1, {"y": "it\'s"}]} ',
+        "decimal": '{"marketCap": 123.5}',
+        "bracket": '{"a": 1}]',
+        "brace": '{"a": 1}}',
+        "quotes": "{'a': 1}",
+        "two": '{"a": 1}, {"b": 2}',
+        "more": '{"a": 1}, "b": 2',
+        "array": "[1]",
+    }
+    rows = [(ticker, text, "P1", ts(1)) for ticker, text in texts.items()]
+    payloads = spark.createDataFrame(rows, PAYLOAD_SCHEMA)
+    assert {r["ticker"] for r in payload_rejects(payloads).collect()} == set(texts) - {"good", "decimal"}
+    parsed = {r["ticker"]: r["j"]["marketCap"] for r in parsed_payloads(payloads).collect()}
+    assert parsed == {"good": 1.5e12, "decimal": 123.5}
+
+
+def test_character_references_are_decoded(spark):
+    page = "<table><tr><th>&#83;ymbol</th></tr><tr><td>&nbsp;BRK&#46;B&#xA0;</td></tr><tr><td>A&#x26;#46;&amp;</td></tr></table>"
+    pages = spark.createDataFrame([(1, page)], "page_id bigint, html string")
+    assert [r["symbol"] for r in universe.constituents_from_html(pages).orderBy("row_position").collect()] == ["BRK.B", "A&#46;&"]
