@@ -33,7 +33,7 @@ def statement_restatements(cells: DataFrame, universe: DataFrame) -> DataFrame:
     versions = rows.groupBy(*ITEM, "value").agg(
         F.min("fetched_at").alias("first_fetched_at"),
         F.max("fetched_at").alias("last_fetched_at"),
-        F.count(F.lit(1)).alias("fetches"),
+        F.count_distinct("fetched_at").alias("fetches"),
     )
     item = Window.partitionBy(*ITEM)
     ordered = item.orderBy("first_fetched_at", F.col("value").asc_nulls_first())
@@ -110,7 +110,7 @@ def price_load_coverage(price_bars: DataFrame, universe: DataFrame) -> DataFrame
     per_load = rows.join(u, "ticker", "left").groupBy("load_id").agg(
         F.min("fetched_at").alias("first_fetched_at"),
         F.max("fetched_at").alias("last_fetched_at"),
-        F.count(F.lit(1)).cast("bigint").alias("bars"),
+        F.count_distinct("ticker", "trade_date", "fetched_at").cast("bigint").alias("bars"),
         F.count_distinct("ticker").cast("bigint").alias("tickers"),
         F.count_distinct(F.when(F.col("__u"), F.col("ticker"))).cast("bigint").alias("universe_tickers"),
         F.min("trade_date").alias("first_trade_date"),
@@ -136,11 +136,11 @@ def statement_load_coverage(cells: DataFrame, universe: DataFrame) -> DataFrame:
     :func:`price_load_coverage`, grouped aggregates and a scalar subquery.
     """
     u = universe.select("ticker").withColumn("__u", F.lit(True))
-    rows = cells.select("load_id", "ticker", "statement", "period", F.to_date("report_date").alias("report_date"), "fetched_at")
+    rows = cells.select("load_id", "ticker", "statement", "period", F.to_date("report_date").alias("report_date"), "line_item", "fetched_at")
     per_load = rows.join(u, "ticker", "left").groupBy("load_id").agg(
         F.min("fetched_at").alias("first_fetched_at"),
         F.max("fetched_at").alias("last_fetched_at"),
-        F.count(F.lit(1)).cast("bigint").alias("cells"),
+        F.count_distinct("ticker", "statement", "period", "report_date", "line_item", "fetched_at").alias("cells"),
         F.count_distinct("ticker", "statement", "period", "report_date").cast("bigint").alias("reports"),
         F.count_distinct("ticker").cast("bigint").alias("tickers"),
         F.count_distinct(F.when(F.col("__u"), F.col("ticker"))).cast("bigint").alias("universe_tickers"),

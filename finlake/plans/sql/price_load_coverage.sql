@@ -1,5 +1,5 @@
 -- Per landed price load: fetch times, bars, tickers, universe tickers it missed and its trading-day span.
-SELECT load_id, min(fetched_at) AS first_fetched_at, max(fetched_at) AS last_fetched_at, count(*) AS bars,
+SELECT load_id, min(fetched_at) AS first_fetched_at, max(fetched_at) AS last_fetched_at, count(DISTINCT (ticker, date, fetched_at)) AS bars,
        count(DISTINCT ticker) AS tickers,
        (SELECT count(*) FROM universe_tickers)
          - count(DISTINCT ticker) FILTER (WHERE ticker IN (SELECT ticker FROM universe_tickers)) AS universe_missing,
