@@ -369,7 +369,10 @@ def select_universe(spark: SparkSession, root: str, k: int = UNIVERSE_SIZE, out:
     payload that is missing or malformed only drops that company.
     """
     w = Warehouse(spark, root)
-    selection = universe.select_universe(w.landing.index_pages, w.universe_attributes(), k)
+    deduped = universe.dedupe_by_display_name(w.constituents(), w.universe_attributes())
+    top = materialize(universe.top_by_market_cap(deduped, k))
+    top.orderBy("cap_rank").show(10)
+    selection = top.select(*universe.ATTRIBUTE_COLUMNS)
     write_universe_csv(selection, out or fresh_dir(spark, "universe"))
     return selection
 
