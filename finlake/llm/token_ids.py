@@ -24,7 +24,7 @@ _WHITE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\
 _WORD = f"[A-Za-zÀ-ÖØ-öø-ÿ]+(?=[.,{_WHITE}]|\\Z)|[^{_WHITE}]+"
 
 
-SLICE_BYTES = 6_000_000  # text to encode at a time: the more, the fewer distinct chunks per word
+SLICE_BYTES = 3_000_000  # text to encode at a time: the more, the fewer distinct chunks per word
 
 
 class ChunkEncoder:
