@@ -11,6 +11,7 @@ tokenizer.
 from __future__ import annotations
 
 import functools
+import os
 import re
 from array import array
 
@@ -35,6 +36,8 @@ class ChunkEncoder:
     """
 
     def __init__(self, path: str, remember: int = 700_000):
+        # Spark runs a task per core; threads of the tokenizer's own would only compete with them.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True
         plain = functools.partial(self._tokenizer.encode, add_special_tokens=False)
