@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from finlake.operators.asof import forward_dates
-from finlake.plans import audit, checks, ingest, marts, refresh, staging, statements, tables, universe, views
+from finlake.plans import audit, checks, ingest, marts, refresh, splits, staging, statements, tables, universe, views
 from finlake.schemas import BALANCE, CASH_FLOW, INCOME, StatementSpec
 from finlake.sources.landing import Landing
 from finlake.sources.payloads import payload_rejects as _payload_rejects
@@ -463,3 +463,23 @@ def statement_load_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Per landed statement load: its fetch times, cells, reports, tickers and missed universe tickers."""
     w = Warehouse(spark, root)
     return audit.statement_load_coverage(w.landing.statement_cells, w.universe())
+
+
+def adjusted_prices(spark: SparkSession, root: str) -> DataFrame:
+    """Every daily bar on today's share basis, comparable across stock splits."""
+    warehouse = Warehouse(spark, root)
+    return splits.adjusted_prices(warehouse.merged_prices(), warehouse.landing.stock_splits)
+
+
+def capital_structure_history(spark: SparkSession, root: str) -> DataFrame:
+    """Composition of each company's assets and financing over its annual reports."""
+    staged = [Warehouse(spark, root).staged(spec, "annual") for spec in (INCOME, BALANCE, CASH_FLOW)]
+    return marts.capital_structure_history(statements.align_annual_statements(*staged))
+
+
+def company_health_review(spark: SparkSession, root: str) -> DataFrame:
+    """Each company's current ratios against its sector and its own last four years."""
+    warehouse = Warehouse(spark, root)
+    profile = warehouse.stage_profile()
+    scorecard = views.company_scorecard(marts.current_valuation(warehouse.ttm_snapshot(), profile))
+    return views.company_health_review(scorecard, marts.historical_metrics(warehouse.annual_financials(shared=False), profile))

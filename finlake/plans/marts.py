@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from finlake.functions.labels import fiscal_year_label
-from finlake.functions.ratios import current_figures, heatmap_fractions, historical_figures, valuation_ratios
+from finlake.functions.ratios import current_figures, heatmap_fractions, historical_figures, safe_divide, valuation_ratios
 from finlake.functions.rounding import round_half_away
 from finlake.operators.growth import period_growth
 from finlake.operators.peers import attach_by_group, group_benchmarks
@@ -226,3 +226,39 @@ def report_recency_rank(income_a: DataFrame) -> DataFrame:
     """Each company's annual reports numbered from the newest, with fiscal-year labels."""
     r = recency_rank(income_a.select(KEY, "report_date"), [KEY], "report_date")
     return r.withColumn("financial_year_label", fiscal_year_label("recency_rank"))
+
+
+# Parts of a balance sheet: (chart, component, amount).
+CAPITAL_PARTS = (
+    ("Liquidity Profile", "Cash & Equivalents", "cash_and_cash"),
+    ("Liquidity Profile", "Current Assets (ex-Cash)", "current_assets - cash_and_cash"),
+    ("Liquidity Profile", "Non-Current Assets", "total_assets - current_assets"),
+    ("Capital Structure", "Total Debt", "total_debt"),
+    ("Capital Structure", "Stockholders Equity", "stockholders_equity"),
+    ("Capital Structure", "Other Liabilities", "total_assets - (total_debt + stockholders_equity)"),
+)
+
+
+def capital_structure_history(annual: DataFrame) -> DataFrame:
+    """How assets and financing are composed in every annual report, in billions and percent of assets.
+
+    Negative parts stay negative; a missing balance leaves its components NULL.
+    """
+    parts = F.array(
+        *(
+            F.struct(F.lit(chart).alias("chart_type"), F.lit(name).alias("component"), F.expr(amount).alias("part"))
+            for chart, name, amount in CAPITAL_PARTS
+        )
+    )
+    reports = recency_rank(annual, [KEY], "report_date")
+    return reports.select(
+        KEY, "report_date", fiscal_year_label("recency_rank").alias("financial_year_label"), "total_assets", F.inline(parts)
+    ).select(
+        KEY,
+        "report_date",
+        "financial_year_label",
+        "chart_type",
+        "component",
+        (F.col("part") / 1e9).alias("amount"),
+        (safe_divide(F.col("part"), F.col("total_assets")) * 100).alias("percent_of_assets"),
+    )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from finlake.functions.ratios import safe_divide
@@ -125,3 +125,41 @@ def liquidity_ratios(annual: DataFrame) -> DataFrame:
         safe_divide(F.col("operating_income_ebit"), F.col("interest_expense")).alias("interest_coverage"),
     )
 
+
+
+def _compared(value: Column, other: Column, lower_is_better: Column) -> Column:
+    """``better``, ``worse`` or ``equal`` (up to rounding); NULL if either side is."""
+    close = F.abs(value - other) < 1e-9 * F.greatest(F.abs(value), F.abs(other))
+    return (
+        F.when(value.isNull() | other.isNull(), None)
+        .when((value == other) | close, "equal")
+        .when((value < other) == lower_is_better, "better")
+        .otherwise("worse")
+    )
+
+
+def company_health_review(scorecard: DataFrame, history: DataFrame, years: int = 4) -> DataFrame:
+    """Each scorecard ratio beside the company's own last ``years`` annual reports, and its trend over them."""
+    metrics = F.array(*(F.struct(F.lit(m).alias("metric"), F.col(m).alias("past")) for m, _, _ in SCORECARD))
+    past = history.where(F.col("recency_rank") <= years).select(KEY, "report_date", F.inline(metrics))
+    past = past.where("past is not null").groupBy(KEY, "metric").agg(
+        F.avg("past").alias("history_mean"),
+        F.min_by("past", "report_date").alias("history_oldest"),
+        F.max_by("past", "report_date").alias("history_newest"),
+        F.count("*").alias("reports"),
+    )
+    lower = F.col("metric").isin([metric for metric, _, lower_is_better in SCORECARD if lower_is_better])
+    trend = _compared(F.col("history_newest"), F.col("history_oldest"), lower)
+    return scorecard.join(past, [KEY, "metric"], "left").select(
+        KEY,
+        "sector",
+        "metric",
+        "value",
+        F.col("benchmark").alias("sector_benchmark"),
+        F.col("direction").alias("versus_sector"),
+        "history_mean",
+        _compared(F.col("value"), F.col("history_mean"), lower).alias("versus_history"),
+        "history_oldest",
+        "history_newest",
+        F.when(F.col("reports") >= 2, trend).alias("trend"),
+    )

@@ -11,7 +11,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 # Landing tables, one Parquet dataset each, resolved by name under a root.
-LANDING_TABLES = ("price_bars", "statement_cells", "company_payloads", "ticker_list", "index_pages")
+LANDING_TABLES = ("price_bars", "statement_cells", "company_payloads", "ticker_list", "index_pages", "stock_splits")
 
 STATEMENTS = ("income", "balance", "cash_flow")
 PERIODS = ("annual", "quarterly")

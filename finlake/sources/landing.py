@@ -23,7 +23,7 @@ def raw_table_scan(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class Landing:
-    """The five landing tables under one root."""
+    """The landing tables under one root."""
 
     spark: SparkSession
     root: str
@@ -50,3 +50,7 @@ class Landing:
     @property
     def index_pages(self) -> DataFrame:
         return self.table("index_pages")
+
+    @property
+    def stock_splits(self) -> DataFrame:
+        return self.table("stock_splits")
