@@ -209,7 +209,9 @@ def merge_increment(prior: MergedState, increment: Landed) -> MergedState:
         merged_statements[s] = _merge_reports(prior.statements[s], fresh, spec)
     new_profile = ingest.profile_dimension(increment.company_payloads, universe)
     profile = new_profile if not increment.company_payloads.isEmpty() else prior.profile
-    rejects = prior.rejects.unionByName(payload_rejects(increment.company_payloads))
+    # Rejects that the quarantine already holds aren't added again when an increment is repeated.
+    fresh_rejects = payload_rejects(increment.company_payloads).select(*prior.rejects.columns)
+    rejects = prior.rejects.unionByName(fresh_rejects.exceptAll(prior.rejects))
     return MergedState(prices, merged_statements, profile, rejects)
 
 

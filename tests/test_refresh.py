@@ -41,5 +41,5 @@ def test_increment_applied_twice_changes_nothing(spark, tmp_path):
     first = refresh.incremental_refresh(spark, state, increment, once, "2025-01-06")
     second = refresh.incremental_refresh(spark, once, increment, twice, "2025-01-06")
     assert sorted(first.collect()) == sorted(second.collect())
-    for name in ("merged/income", "merged/balance", "merged/cash_flow", "profile"):
+    for name in ("merged/income", "merged/balance", "merged/cash_flow", "profile", "quarantine/payloads"):
         assert _table(spark, once, name) == _table(spark, twice, name)
