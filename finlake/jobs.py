@@ -17,7 +17,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from finlake.operators.asof import forward_dates
-from finlake.plans import audit, checks, ingest, marts, refresh, splits, staging, statements, tables, universe, views
+from finlake.plans import (
+    audit,
+    checks,
+    ingest,
+    marts,
+    performance,
+    refresh,
+    splits,
+    staging,
+    statements,
+    tables,
+    universe,
+    views,
+    wide_statements,
+)
 from finlake.schemas import BALANCE, CASH_FLOW, INCOME, StatementSpec
 from finlake.sources.landing import Landing
 from finlake.sources.payloads import payload_rejects as _payload_rejects
@@ -68,9 +82,7 @@ class Warehouse:
 
     def latest_prices(self) -> DataFrame:
         """Staged bars of each ticker's newest trading day only (what the latest price needs)."""
-        last = ingest.latest_trade_dates(self.landing.price_bars, self.universe())
-        keys = last.select(F.col("ticker").alias("stock_ticker"), F.col("trade_date").alias("measurement_date"))
-        return self.stage_prices_at(keys)
+        return staging.stage_prices(ingest.newest_prices(self.landing.price_bars, self.universe()))
 
     def report_window_prices(self, reports: DataFrame, days: int = 7) -> DataFrame:
         """Staged bars within ``days`` on or after each report date only (what the as-of price needs)."""
@@ -84,12 +96,14 @@ class Warehouse:
 
     def annual_financials(self, shared: bool = True) -> DataFrame:
         """Annual financials; ``shared`` checkpoints them for plans that read them in several branches."""
-        income = self.staged(INCOME, "annual")
-        df = statements.annual_financials(
-            income, self.staged(BALANCE, "annual"), self.staged(CASH_FLOW, "annual"), self.report_window_prices(income)
-        )
+        # Written once: candidate days, their prices and the result all come from these reports.
+        reports = materialize(self.aligned_annual())
+        df = statements.priced_reports(reports, self.report_window_prices(reports))
         return materialize(df) if shared else df
 
+    def aligned_annual(self) -> DataFrame:
+        return statements.align_annual_statements(*(self.staged(spec, "annual") for spec in (INCOME, BALANCE, CASH_FLOW)))
+
     def quarters(self) -> DataFrame:
         return statements.align_quarterly_statements(
             self.staged(INCOME, "quarterly"), self.staged(BALANCE, "quarterly"), self.staged(CASH_FLOW, "quarterly")
@@ -106,7 +120,7 @@ class Warehouse:
         return marts.current_valuation(self.ttm_snapshot(), self.stage_profile())
 
     def historical_metrics(self) -> DataFrame:
-        return marts.historical_metrics(self.annual_financials(), self.stage_profile())
+        return marts.historical_metrics(self.annual_financials(shared=False), self.stage_profile())
 
     def ttm_line_items(self) -> DataFrame:
         return marts.ttm_line_items(self.ttm_snapshot(shared=False))
@@ -222,8 +236,7 @@ def stage_cash_flow_quarterly(spark: SparkSession, root: str) -> DataFrame:
 
 
 def align_annual_statements(spark: SparkSession, root: str) -> DataFrame:
-    w = Warehouse(spark, root)
-    return statements.align_annual_statements(w.staged(INCOME, "annual"), w.staged(BALANCE, "annual"), w.staged(CASH_FLOW, "annual"))
+    return Warehouse(spark, root).aligned_annual()
 
 
 def align_quarterly_statements(spark: SparkSession, root: str) -> DataFrame:
@@ -321,7 +334,7 @@ def check_non_negative(spark: SparkSession, root: str) -> DataFrame:
 
 def check_calculation_integrity(spark: SparkSession, root: str) -> DataFrame:
     w = Warehouse(spark, root)
-    return checks.calculation_integrity(w.annual_financials(), w.ttm_snapshot())
+    return checks.calculation_integrity(w.annual_financials(shared=False), w.ttm_snapshot(shared=False))
 
 
 def check_max_date_gap(spark: SparkSession, root: str) -> DataFrame:
@@ -338,7 +351,7 @@ def check_not_null(spark: SparkSession, root: str) -> DataFrame:
 
 def quality_report(spark: SparkSession, root: str, as_of: str = CHECKS_AS_OF) -> DataFrame:
     w = Warehouse(spark, root)
-    return checks.quality_report(w.annual_financials(), w.ttm_snapshot(), as_of)
+    return checks.quality_report(w.annual_financials(shared=False), w.ttm_snapshot(shared=False), as_of)
 
 
 # Universe discovery.
@@ -422,7 +435,8 @@ def write_partitioned_prices(spark: SparkSession, root: str, out: str | None = N
 def write_partitioned_history(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write historical metrics partitioned by year of report date; return its keys and partition as read back."""
     out = out or fresh_dir(spark, "historical-metrics")
-    tables.write_history_by_year(Warehouse(spark, root).historical_metrics(), out)
+    # Range partitioning reads its input twice, so the metrics are computed first.
+    tables.write_history_by_year(materialize(Warehouse(spark, root).historical_metrics()), out)
     return tables.read_history_by_year(spark, out).select("stock_ticker", "report_date", "recency_rank", tables.HISTORY_PARTITION)
 
 
@@ -432,6 +446,14 @@ def backfill_refresh(spark: SparkSession, root: str, as_of: str = CHECKS_AS_OF,
     return refresh.backfill_refresh(spark, refresh.Landed.from_root(spark, root), out, as_of)
 
 
+def full_statement_tables(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write the six wide statement tables with every landed item; return their values as read back."""
+    out = out or fresh_dir(spark, "statements")
+    w = Warehouse(spark, root)
+    wide_statements.write_load(w.landing.statement_cells, w.universe(), out)
+    return wide_statements.statement_values(spark, [out])
+
+
 # Audit of restated landed data.
 
 
@@ -473,8 +495,7 @@ def adjusted_prices(spark: SparkSession, root: str) -> DataFrame:
 
 def capital_structure_history(spark: SparkSession, root: str) -> DataFrame:
     """Composition of each company's assets and financing over its annual reports."""
-    staged = [Warehouse(spark, root).staged(spec, "annual") for spec in (INCOME, BALANCE, CASH_FLOW)]
-    return marts.capital_structure_history(statements.align_annual_statements(*staged))
+    return marts.capital_structure_history(Warehouse(spark, root).aligned_annual())
 
 
 def company_health_review(spark: SparkSession, root: str) -> DataFrame:
@@ -483,3 +504,16 @@ def company_health_review(spark: SparkSession, root: str) -> DataFrame:
     profile = warehouse.stage_profile()
     scorecard = views.company_scorecard(marts.current_valuation(warehouse.ttm_snapshot(), profile))
     return views.company_health_review(scorecard, marts.historical_metrics(warehouse.annual_financials(shared=False), profile))
+
+
+def daily_valuation_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every company valued on every trading day from its latest annual report."""
+    w = Warehouse(spark, root)
+    return performance.daily_valuation_history(
+        adjusted_prices(spark, root), w.aligned_annual(), w.statements_merged(INCOME), w.landing.stock_splits
+    )
+
+
+def price_performance(spark: SparkSession, root: str) -> DataFrame:
+    """Return, volatility and deepest fall of each share over 1, 12 and 48 months, beside its sector's median return."""
+    return performance.price_performance(adjusted_prices(spark, root), Warehouse(spark, root).stage_profile())

@@ -24,19 +24,19 @@ def pivot_winning_fetch(
     even if an older fetch had it, because the whole row is replaced.
 
     One grouped aggregate does it: per item, the greatest ``order_col``
-    among that item's cells and the value at it; the value is kept only when
-    that order equals the report's.  Spark combines cells map-side, so the
+    among that item's cells and the value at it (the greatest, where one fetch
+    names an item twice); the value is kept only when that order equals the
+    report's.  Spark combines cells map-side, so the
     shuffle carries about one partial row per report and task.  ``carry``
     columns (such as the load id) come from the winning fetch.
     """
     aggs = [F.max(order_col).alias("__win")]
     aggs += [F.max_by(c, order_col).alias(c) for c in carry]
     for i, name in enumerate(names):
-        at = F.when(F.col(name_col) == name, F.col(order_col))
-        aggs.append(F.max(at).alias(f"__o{i}"))
-        aggs.append(F.max_by(F.col(value_col), at).alias(f"__v{i}"))
+        cell = F.struct(F.col(order_col).alias("at"), F.col(value_col).alias("value"))
+        aggs.append(F.max(F.when(F.col(name_col) == name, cell)).alias(f"__i{i}"))
     wide = cells.groupBy(*report_keys).agg(*aggs)
-    items = [F.when(F.col(f"__o{i}") == F.col("__win"), F.col(f"__v{i}")).alias(n) for i, n in enumerate(names)]
+    items = [F.when(F.col(f"__i{i}.at") == F.col("__win"), F.col(f"__i{i}.value")).alias(n) for i, n in enumerate(names)]
     return wide.select(*report_keys, *items, *carry, F.col("__win").alias(order_col))
 
 

@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from finlake.functions.dates import utc_date
 from finlake.functions.rounding import round_half_away
 from finlake.plans.ingest import price_rows, statement_rows
 from finlake.sources.universe import restrict_to_universe
@@ -68,32 +69,34 @@ def price_restatements(price_bars: DataFrame, universe: DataFrame) -> DataFrame:
     )
 
 
-# A ratio must hold on at least this many restated trading days to count as
-# a split: a partial intraday bar is restated on one day, a split re-fetch
-# adjusts years of history by one ratio.
-SPLIT_MIN_DAYS = 20
+def split_adjustments(price_bars: DataFrame, universe: DataFrame) -> DataFrame:
+    """Stock splits seen as re-fetches that changed earlier closes by one ratio.
 
-
-def split_adjustments(price_bars: DataFrame, universe: DataFrame, min_days: int = SPLIT_MIN_DAYS) -> DataFrame:
-    """Stock splits seen as re-fetches that adjusted a ticker's history by one ratio.
-
-    Restated bars are grouped by ticker and first-over-final close ratio
-    (rounded to 3 decimals, halves away from zero); a ratio other than 1
-    held on at least ``min_days`` bars is a split of that ratio.  Columns:
-    the ratio, how many bars it adjusted, their first and last trading day
-    (the split took effect after the last), and when the adjusted history
-    was fetched.
+    Each fetch of a bar is compared with the fetch before it, so two splits
+    in a row show as two rows.  A bar whose earlier fetch ran on the trading
+    day itself was still partial then and tells nothing.  One row per ticker,
+    ratio (3 decimals, halves away from zero) and adjusting fetch: how many
+    bars it adjusted and their first and last trading day (the split took
+    effect after the last).
     """
-    restated = price_restatements(price_bars, universe)
-    ratio = round_half_away(F.col("close_ratio"), 3)
-    with_ratio = restated.withColumn("split_ratio", ratio).filter(F.col("split_ratio").isNotNull() & (F.col("split_ratio") != 1.0))
-    grouped = with_ratio.groupBy("ticker", "split_ratio").agg(
-        F.count(F.lit(1)).cast("bigint").alias("days"),
-        F.min("trade_date").alias("first_trade_date"),
-        F.max("trade_date").alias("last_trade_date"),
-        F.max("final_fetched_at").alias("adjusted_at"),
+    rows = price_rows(restrict_to_universe(price_bars, universe)).where("close is not null")
+    fetches = rows.groupBy("ticker", "trade_date", "fetched_at").agg(F.max("close").alias("close"))
+    by_fetch = Window.partitionBy("ticker", "trade_date").orderBy("fetched_at")
+    steps = fetches.withColumns(
+        {"earlier_close": F.lag("close").over(by_fetch), "earlier_fetch": F.lag("fetched_at").over(by_fetch)}
+    ).where(utc_date("earlier_fetch") > F.col("trade_date"))
+    ratio = round_half_away(F.try_divide(F.col("earlier_close"), F.col("close")), 3)
+    return (
+        steps.withColumn("split_ratio", ratio)
+        .where("split_ratio != 1")
+        .groupBy("ticker", "split_ratio", F.col("fetched_at").alias("adjusted_at"))
+        .agg(
+            F.count("*").alias("days"),
+            F.min("trade_date").alias("first_trade_date"),
+            F.max("trade_date").alias("last_trade_date"),
+        )
+        .select("ticker", "split_ratio", "days", "first_trade_date", "last_trade_date", "adjusted_at")
     )
-    return grouped.filter(F.col("days") >= min_days)
 
 
 def price_load_coverage(price_bars: DataFrame, universe: DataFrame) -> DataFrame:

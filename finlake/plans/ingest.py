@@ -60,22 +60,29 @@ def merged_prices_at(price_bars: DataFrame, universe: DataFrame, wanted: DataFra
     return latest_per_key(rows, ["ticker", "trade_date"], "fetched_at", value_cols)
 
 
-def latest_trade_dates(price_bars: DataFrame, universe: DataFrame) -> DataFrame:
-    """Each universe ticker's newest trading day, as (ticker, trade_date); combined map-side."""
-    rows = price_rows(restrict_to_universe(price_bars, universe))
-    return rows.groupBy("ticker").agg(F.max("trade_date").alias("trade_date"))
+def newest_prices(price_bars: DataFrame, universe: DataFrame) -> DataFrame:
+    """The merged bar of each universe ticker's newest trading day, in one scan of the landed bars.
+
+    Ordering by trading day and then by fetch picks the day and its winning
+    fetch at once.  Each task keeps one row per ticker before the shuffle.
+    """
+    rows = price_rows(restrict_to_universe(price_bars, universe)).where("trade_date is not null")
+    return first_per_group(rows, ["ticker"], [F.col("trade_date").desc(), F.col("fetched_at").desc()])
 
 
 def price_load_window(price_bars: DataFrame, as_of: str, backfill: bool) -> DataFrame:
     """Bars one price load takes: trade dates from ``as_of`` minus 48 months (backfill) or 1 month, to ``as_of``.
 
     Subtracting months keeps the day, clamped to the month's end.  Rows are
-    kept as landed, repeats included, with ``trade_date`` added.
+    kept as landed, repeats included, with ``trade_date`` added.  The bounds
+    are put on the landed text, which sorts as the days do, so the scan can
+    skip row groups outside the window.
     """
     months = 48 if backfill else 1
     end = F.to_date(F.lit(as_of))
-    d = trade_date_from_text("date")
-    return price_bars.withColumn("trade_date", d).filter(F.col("trade_date").between(F.add_months(end, -months), end))
+    first, after = F.add_months(end, -months).cast("string"), F.date_add(end, 1).cast("string")
+    inside = price_bars.filter((F.col("date") >= first) & (F.col("date") < after))
+    return inside.withColumn("trade_date", trade_date_from_text("date"))
 
 
 def statement_rows(cells: DataFrame) -> DataFrame:

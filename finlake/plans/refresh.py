@@ -2,35 +2,44 @@
 
 Each stage reads the previous stage's *written* tables, so the lineage of a
 stage starts at files on shared storage: a lost executor recomputes from
-there, never from the raw landing.  Merged tables are rewritten into a new
-folder per run (a plan must not overwrite the path it reads), so a state
-folder is never modified once written.
+there, never from the raw landing.
+
+A refresh writes to a new folder and never touches an earlier one.  An
+incremental refresh writes only what its load changes: the months of bars and
+the statement reports in it.  For everything else its ``folders`` table names
+the earlier refresh folders to read, which must therefore be kept.
 
 Layout of a refresh folder::
 
-    merged/prices (by trade month), merged/income, merged/balance, merged/cash_flow
+    folders                              where each price month and each load's statements are
+    merged/prices (by trade month), merged/<statement>_<period>
     profile, quarantine/payloads
     <one folder per published table>
 """
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Collection
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from finlake.functions.dates import utc_date
 from finlake.operators.merge import latest_per_key, merge_latest
-from finlake.plans import checks, ingest, marts, staging, statements
+from finlake.plans import checks, ingest, marts, staging, statements, wide_statements
 from finlake.plans.tables import (
-    read_prices_by_month,
+    MERGED_PRICE_PARTITION,
+    PRICE_PARTITION,
     write_history_by_year,
     write_merged_prices,
     write_prices_by_month,
     write_table,
 )
-from finlake.schemas import BALANCE, CASH_FLOW, INCOME, MERGED_PRICE_COLUMNS, SPECS, StatementSpec
+from finlake.schemas import MERGED_PRICE_COLUMNS, SPECS
+from finlake.session import stored
 from finlake.sources.landing import Landing
 from finlake.sources.payloads import payload_rejects
 from finlake.sources.sinks import replace_table
@@ -57,7 +66,6 @@ PUBLISHED = (
     ("quality_report", ("table_name", "column_name")),
 )
 
-REPORT_KEYS = ["ticker", "period", "report_date"]
 PRICE_KEYS = ["ticker", "trade_date"]
 
 
@@ -77,57 +85,76 @@ class Landed:
 
 
 @dataclass(frozen=True)
-class MergedState:
-    """The merged tables a refresh builds everything else from."""
+class Folders:
+    """The refresh folders that hold a state: for each trade month the one that wrote it last, and one per statement load."""
+
+    months: dict[dt.date | None, str]
+    loads: list[str]
+
+    def write(self, spark: SparkSession, out: str) -> None:
+        rows = [("prices", month, folder) for month, folder in self.months.items()]
+        rows += [("statements", None, folder) for folder in self.loads]
+        schema = "content string, trade_month date, folder string"
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(path_of(out, "folders"))
 
-    prices: DataFrame
-    statements: dict[str, DataFrame]
-    profile: DataFrame
-    rejects: DataFrame
+    @classmethod
+    def read(cls, spark: SparkSession, root: str) -> Folders:
+        # A row per month and per load: bounded by the calendar.
+        rows = spark.read.parquet(path_of(root, "folders")).collect()
+        months = {r.trade_month: r.folder for r in rows if r.content == "prices"}
+        return cls(months, [r.folder for r in rows if r.content == "statements"])
+
+    def read_months(self, spark: SparkSession, table: str, partition: str, only: Collection[dt.date] | None = None) -> DataFrame:
+        """A table partitioned by month, each month (or ``only`` some) from the folder that wrote it last."""
+        parts = []
+        for folder in sorted(set(self.months.values())):
+            own = [m for m, f in self.months.items() if f == folder]
+            inside = F.col(partition).isin([m for m in own if m is not None and (only is None or m in only)])
+            if None in own and only is None:
+                inside = inside | F.col(partition).isNull()
+            parts.append(spark.read.parquet(path_of(folder, table)).where(inside))
+        return reduce(DataFrame.unionByName, parts)
 
 
 def path_of(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}"
 
 
-def _merged_path(root: str, statement: str) -> str:
-    return path_of(root, f"merged/{statement}")
-
+def merged_prices(spark: SparkSession, root: str) -> DataFrame:
+    """The merged price table as of the refresh under ``root``."""
+    return Folders.read(spark, root).read_months(spark, "merged/prices", MERGED_PRICE_PARTITION).select(*MERGED_PRICE_COLUMNS)
 
-def read_state(spark: SparkSession, root: str) -> MergedState:
-    """The merged tables of an earlier refresh."""
-    return MergedState(
-        prices=spark.read.parquet(path_of(root, "merged/prices")).select(*MERGED_PRICE_COLUMNS),
-        statements={s: spark.read.parquet(_merged_path(root, s)) for s in SPECS},
-        profile=spark.read.parquet(path_of(root, "profile")),
-        rejects=spark.read.parquet(path_of(root, "quarantine/payloads")),
-    )
 
+def published(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """A published table as of the refresh under ``root``."""
+    if name == "stage_prices":
+        return Folders.read(spark, root).read_months(spark, name, PRICE_PARTITION)
+    return spark.read.parquet(path_of(root, name))
 
-def _write_state(state: MergedState, root: str) -> None:
-    write_merged_prices(state.prices, path_of(root, "merged/prices"))
-    for s, df in state.statements.items():
-        write_table(df, _merged_path(root, s), REPORT_KEYS)
-    replace_table(state.profile, path_of(root, "profile"))
-    state.rejects.write.parquet(path_of(root, "quarantine/payloads"))
 
+def _write_prices(spark: SparkSession, merged: DataFrame, out: str) -> dict[dt.date | None, str]:
+    """Write months of merged and staged bars under ``out``; return the months."""
+    path = path_of(out, "merged/prices")
+    write_merged_prices(merged, path)
+    written = spark.read.parquet(path)
+    # Merged prices were written by month and ticker, so staging them by month needs no shuffle.
+    write_prices_by_month(staging.stage_prices(written), path_of(out, "stage_prices"), laid_out=True)
+    return {r[0]: out for r in written.select(MERGED_PRICE_PARTITION).distinct().collect()}
 
-def rebuild(spark: SparkSession, state: MergedState, out: str, as_of: str) -> DataFrame:
-    """Write the merged state and every published table under ``out``; return their row counts."""
-    _write_state(state, out)
-    written = read_state(spark, out)
 
-    staged: dict[str, DataFrame] = {}
-    # Merged prices were written by month and ticker, so staging them by month needs no shuffle.
-    write_prices_by_month(staging.stage_prices(written.prices), path_of(out, "stage_prices"), laid_out=True)
-    staged["stage_prices"] = read_prices_by_month(spark, path_of(out, "stage_prices")).drop("price_month")
-    write_table(staging.stage_profile(written.profile), path_of(out, "stage_profile"), ["stock_ticker"])
+def rebuild(spark: SparkSession, folders: Folders, out: str, as_of: str) -> DataFrame:
+    """Write every table derived from the merged ones under ``out``; return the published tables' row counts."""
+    folders.write(spark, out)
+    staged = {"stage_prices": published(spark, out, "stage_prices").drop(PRICE_PARTITION)}
+    write_table(staging.stage_profile(spark.read.parquet(path_of(out, "profile"))), path_of(out, "stage_profile"), ["stock_ticker"])
     staged["stage_profile"] = spark.read.parquet(path_of(out, "stage_profile"))
-    for spec in (INCOME, BALANCE, CASH_FLOW):
-        for period in ("annual", "quarterly"):
-            name = f"stage_{spec.statement}_{period}"
-            write_table(staging.stage_statement(written.statements[spec.statement], spec, period), path_of(out, name), ["stock_ticker", "report_date"])
-            staged[name] = spark.read.parquet(path_of(out, name))
+    loads = [path_of(folder, "merged") for folder in folders.loads]
+    for statement, period in wide_statements.TABLES:
+        spec, name = SPECS[statement], f"stage_{statement}_{period}"
+        wide = wide_statements.read_table(spark, loads, statement, period)
+        current = wide_statements.known_items(wide, spec, period)
+        write_table(staging.stage_statement(current, spec, period), path_of(out, name), ["stock_ticker", "report_date"])
+        staged[name] = spark.read.parquet(path_of(out, name))
 
     annual = statements.annual_financials(
         staged["stage_income_annual"], staged["stage_balance_annual"], staged["stage_cash_flow_annual"], staged["stage_prices"]
@@ -156,7 +183,7 @@ def rebuild(spark: SparkSession, state: MergedState, out: str, as_of: str) -> Da
 def row_counts(spark: SparkSession, out: str) -> DataFrame:
     """One row per published table under ``out``: its name and row count, counted from the files."""
     parts = [
-        spark.read.parquet(path_of(out, name)).agg(F.count(F.lit(1)).cast("bigint").alias("row_count")).select(
+        published(spark, out, name).agg(F.count(F.lit(1)).cast("bigint").alias("row_count")).select(
             F.lit(name).alias("table_name"), "row_count"
         )
         for name, _ in PUBLISHED
@@ -167,20 +194,14 @@ def row_counts(spark: SparkSession, out: str) -> DataFrame:
     return out_df
 
 
-def merge_landing(landed: Landed) -> MergedState:
-    """Merged tables from landed rows: every row counts (a backfill)."""
-    universe = universe_tickers(landed.ticker_list)
-    return MergedState(
-        prices=ingest.merged_prices(landed.price_bars, universe),
-        statements={s: ingest.statements_merged(landed.statement_cells, universe, spec) for s, spec in SPECS.items()},
-        profile=ingest.profile_dimension(landed.company_payloads, universe),
-        rejects=payload_rejects(landed.company_payloads),
-    )
-
-
 def backfill_refresh(spark: SparkSession, landed: Landed, out: str, as_of: str) -> DataFrame:
     """Merge every landed row, then rebuild and check every table under ``out``."""
-    return rebuild(spark, merge_landing(landed), out, as_of)
+    universe = universe_tickers(landed.ticker_list)
+    months = _write_prices(spark, ingest.merged_prices(landed.price_bars, universe), out)
+    wide_statements.write_load(landed.statement_cells, universe, path_of(out, "merged"))
+    replace_table(ingest.profile_dimension(landed.company_payloads, universe), path_of(out, "profile"))
+    payload_rejects(landed.company_payloads).write.parquet(path_of(out, "quarantine/payloads"))
+    return rebuild(spark, Folders(months, [out]), out, as_of)
 
 
 def incremental_price_rows(price_bars: DataFrame) -> DataFrame:
@@ -190,41 +211,41 @@ def incremental_price_rows(price_bars: DataFrame) -> DataFrame:
     return rows.filter(F.col("trade_date").between(F.add_months(fetch_day, -1), fetch_day))
 
 
-def merge_increment(prior: MergedState, increment: Landed) -> MergedState:
-    """Apply one incremental load to a merged state.
+def incremental_refresh(spark: SparkSession, state_root: str, increment: Landed, out: str, as_of: str) -> DataFrame:
+    """Apply one incremental load to the state under ``state_root`` and rebuild under ``out``.
 
     Bars outside their fetch's one-month window and statement cells other
-    than each fetch's newest period are not applied.  A merged statement row
-    is replaced whole when the increment holds a later fetch of its report.
-    Profiles are replaced by the increment's latest profile load.
+    than each fetch's newest period are not applied.  Only the months that the
+    load has bars of are merged and written.  A statement report is replaced
+    whole when the load holds a later fetch of it.  Profiles are replaced by
+    the load's latest ones.  Applying a load again changes nothing.
+
+    Returns the resulting merged price table.
     """
+    state = Folders.read(spark, state_root)
     universe = universe_tickers(increment.ticker_list)
+
+    values = [c for c in MERGED_PRICE_COLUMNS if c not in PRICE_KEYS]
     bars = incremental_price_rows(restrict_to_universe(increment.price_bars, universe))
-    price_cols = [c for c in MERGED_PRICE_COLUMNS if c not in PRICE_KEYS]
-    prices = merge_latest(prior.prices, latest_per_key(bars, PRICE_KEYS, "fetched_at", price_cols), PRICE_KEYS, "fetched_at")
-    cells = ingest.statement_load_window(increment.statement_cells, backfill=False)
-    merged_statements = {}
-    for s, spec in SPECS.items():
-        fresh = ingest.statements_merged(cells, universe, spec)
-        merged_statements[s] = _merge_reports(prior.statements[s], fresh, spec)
-    new_profile = ingest.profile_dimension(increment.company_payloads, universe)
-    profile = new_profile if not increment.company_payloads.isEmpty() else prior.profile
+    bars = stored(latest_per_key(bars, PRICE_KEYS, "fetched_at", values), "new-prices")
+    # Bounded by the calendar.
+    touched = {r[0] for r in bars.select(F.trunc("trade_date", "month")).distinct().collect()}
+    months = dict(state.months)
+    if touched:
+        current = state.read_months(spark, "merged/prices", MERGED_PRICE_PARTITION, touched).select(*MERGED_PRICE_COLUMNS)
+        months |= _write_prices(spark, merge_latest(current, bars, PRICE_KEYS, "fetched_at"), out)
+
+    wide_statements.write_load(ingest.statement_load_window(increment.statement_cells, backfill=False), universe, path_of(out, "merged"))
+
+    if increment.company_payloads.isEmpty():
+        profile = spark.read.parquet(path_of(state_root, "profile"))
+    else:
+        profile = ingest.profile_dimension(increment.company_payloads, universe)
+    replace_table(profile, path_of(out, "profile"))
     # Rejects that the quarantine already holds aren't added again when an increment is repeated.
-    fresh_rejects = payload_rejects(increment.company_payloads).select(*prior.rejects.columns)
-    rejects = prior.rejects.unionByName(fresh_rejects.exceptAll(prior.rejects))
-    return MergedState(prices, merged_statements, profile, rejects)
-
+    rejects = spark.read.parquet(path_of(state_root, "quarantine/payloads"))
+    fresh = payload_rejects(increment.company_payloads).select(*rejects.columns)
+    rejects.unionByName(fresh.exceptAll(rejects)).write.parquet(path_of(out, "quarantine/payloads"))
 
-def _merge_reports(prior: DataFrame, fresh: DataFrame, spec: StatementSpec) -> DataFrame:
-    columns = [c for c in prior.columns if c not in REPORT_KEYS]
-    return latest_per_key(prior.unionByName(fresh), REPORT_KEYS, "fetched_at", columns)
-
-
-def incremental_refresh(spark: SparkSession, state_root: str, increment: Landed, out: str, as_of: str) -> DataFrame:
-    """Apply an incremental load to the state under ``state_root`` and rebuild under ``out``.
-
-    Returns the resulting merged price table (read from ``out``).
-    """
-    state = merge_increment(read_state(spark, state_root), increment)
-    rebuild(spark, state, out, as_of)
-    return spark.read.parquet(path_of(out, "merged/prices")).select(*MERGED_PRICE_COLUMNS)
+    rebuild(spark, Folders(months, [*state.loads, out]), out, as_of)
+    return merged_prices(spark, out)

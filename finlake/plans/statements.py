@@ -132,8 +132,12 @@ def asof_report_price(income_a: DataFrame, prices: DataFrame, days: int = 7) ->
 
 def annual_financials(income_a: DataFrame, balance_a: DataFrame, cash_flow_a: DataFrame, prices: DataFrame, days: int = 7) -> DataFrame:
     """One priced row per annual report: aligned statements, as-of price and market cap."""
-    aligned = align_annual_statements(income_a, balance_a, cash_flow_a)
-    price = asof_report_price(income_a, prices, days)
+    return priced_reports(align_annual_statements(income_a, balance_a, cash_flow_a), prices, days)
+
+
+def priced_reports(aligned: DataFrame, prices: DataFrame, days: int = 7) -> DataFrame:
+    """Aligned annual reports with their as-of price and market cap."""
+    price = asof_report_price(aligned, prices, days)
     out = aligned.join(price, [KEY, "report_date"], "left")
     out = out.withColumn("historical_market_cap", F.col("shares_outstanding") * F.col("close_price"))
     return out.select(*aligned.columns, "measurement_date", "close_price", "historical_market_cap")

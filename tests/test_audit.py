@@ -51,19 +51,23 @@ def test_price_restatements_show_partial_bars_and_splits(spark):
     ]
 
 
-def test_split_adjustments_need_one_ratio_on_many_days(spark):
-    rows = []
-    for i in range(25):
-        day = (dt.date(2024, 2, 1) + dt.timedelta(days=i)).isoformat()
-        rows.append(("A", day, 1.0, 1.0, 1.0, 100.0 + i, 5, "L1", t(1)))
-        rows.append(("A", day, 1.0, 1.0, 1.0, (100.0 + i) / 2, 5, "L9", t(28)))
-    # A partial intraday bar restated once: not a split.
-    rows.append(("A", "2024-03-01", 1.0, 1.0, 1.0, 10.0, 5, "L1", t(2)))
-    rows.append(("A", "2024-03-01", 1.0, 1.0, 1.0, 11.0, 5, "L2", t(3)))
-    bars = spark.createDataFrame(rows, BAR_SCHEMA)
-    out = audit.split_adjustments(bars, universe(spark)).collect()
-    assert [(r["ticker"], r["split_ratio"], r["days"]) for r in out] == [("A", 2.0, 25)]
-    assert out[0]["last_trade_date"] == dt.date(2024, 2, 25) and out[0]["adjusted_at"] == t(28).replace(tzinfo=None)
+def test_splits_show_between_consecutive_fetches(spark):
+    def bars(load, at, closes):
+        return [("A", f"2023-12-{day:02}", 1.0, 1.0, 1.0, close, 5, load, at) for day, close in closes]
+
+    rows = bars("L1", t(1), [(27, 60.0), (28, 66.0), (29, 72.0)])
+    rows += bars("L2", t(5), [(27, 30.0), (28, 33.0), (29, 36.0)])  # two for one
+    rows += bars("L2", t(5), [(27, 30.0), (28, 33.0), (29, 36.0)])  # landed again
+    rows += bars("L3", t(9), [(29, 12.0)])  # three for one, a short re-fetch
+    # A bar fetched on its own trading day was partial: no split.
+    rows.append(("A", "2024-01-02", 1.0, 1.0, 1.0, 10.0, 5, "L1", t(2)))
+    rows.append(("A", "2024-01-02", 1.0, 1.0, 1.0, 11.0, 5, "L2", t(5)))
+    out = audit.split_adjustments(spark.createDataFrame(rows, BAR_SCHEMA), universe(spark)).orderBy("adjusted_at").collect()
+    day = dt.date(2023, 12, 29)
+    assert [tuple(r) for r in out] == [
+        ("A", 2.0, 3, dt.date(2023, 12, 27), day, t(5).replace(tzinfo=None)),
+        ("A", 3.0, 1, day, day, t(9).replace(tzinfo=None)),
+    ]
 
 
 def test_price_load_coverage_counts_missed_universe_tickers(spark):

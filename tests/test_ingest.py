@@ -220,7 +220,7 @@ def test_merge_restricted_to_keys_equals_filtered_full_merge(spark):
     wanted = spark.createDataFrame([("A", dt.date(2024, 1, 2)), ("A", dt.date(2024, 1, 4)), ("C", dt.date(2024, 1, 2))], "ticker string, trade_date date")
     full = ingest.merged_prices(bars, u).join(wanted, ["ticker", "trade_date"], "left_semi")
     assert sorted(ingest.merged_prices_at(bars, u, wanted).collect()) == sorted(full.collect())
-    last = {r["ticker"]: r["trade_date"] for r in ingest.latest_trade_dates(bars, u).collect()}
+    last = {r["ticker"]: r["trade_date"] for r in ingest.newest_prices(bars, u).collect()}
     assert last == {"A": dt.date(2024, 1, 4), "B": dt.date(2024, 1, 2)}
 
 

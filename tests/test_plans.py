@@ -34,6 +34,20 @@ def test_price_scan_reads_only_needed_columns(spark):
     assert "ReadSchema: struct<ticker:string,date:string,close:double,fetched_at:timestamp>" in plan
 
 
+def test_latest_price_scans_the_bars_once(spark):
+    assert plan_of(jobs.latest_price(spark, data_dir("sf0.001"))).count("price_bars.parquet") == 1
+
+
+def test_annual_reports_scan_each_statement_once(spark):
+    # Annual financials start from these rows.
+    assert plan_of(jobs.align_annual_statements(spark, data_dir("sf0.001"))).count("statement_cells.parquet") <= 3
+
+
+def test_price_window_reaches_the_scan(spark):
+    plan = plan_of(jobs.price_load_window(spark, data_dir("sf0.001")))
+    assert "GreaterThanOrEqual(date,2024-11-30)" in plan and "LessThan(date,2025-01-01)" in plan
+
+
 def test_partitioned_writes_split_a_busy_month_over_tasks(spark):
     from pyspark.sql import functions as F
 

@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 from support import data_dir
 
-from finlake.plans import refresh
+from finlake.plans import refresh, wide_statements
 
 CUTOFF_MICROS = int(dt.datetime(2024, 7, 1, tzinfo=dt.timezone.utc).timestamp() * 1_000_000)
 
@@ -20,7 +20,12 @@ def _split(landed, before):
 
 
 def _table(spark, root, name):
-    return sorted(spark.read.parquet(refresh.path_of(root, name)).collect(), key=str)
+    return sorted(refresh.published(spark, root, name).collect(), key=str)
+
+
+def _statements(spark, root):
+    loads = [refresh.path_of(folder, "merged") for folder in refresh.Folders.read(spark, root).loads]
+    return sorted(wide_statements.statement_values(spark, loads).collect())
 
 
 def test_backfill_twice_writes_identical_tables(spark, tmp_path):
@@ -29,17 +34,27 @@ def test_backfill_twice_writes_identical_tables(spark, tmp_path):
     counts_a = {r["table_name"]: r["row_count"] for r in refresh.backfill_refresh(spark, landed, a, "2025-01-06").collect()}
     refresh.backfill_refresh(spark, landed, b, "2025-01-06")
     assert len(counts_a) == 17 and counts_a["quality_report"] == 11
-    for name in ("annual_financials", "current_valuation", "yoy_growth", "quality_report", "merged/prices"):
+    for name in ("annual_financials", "current_valuation", "yoy_growth", "quality_report", "stage_prices"):
         assert _table(spark, a, name) == _table(spark, b, name)
+    assert sorted(refresh.merged_prices(spark, a).collect()) == sorted(refresh.merged_prices(spark, b).collect())
 
 
 def test_increment_applied_twice_changes_nothing(spark, tmp_path):
     landed = refresh.Landed.from_root(spark, data_dir("sf0.001"))
     state, once, twice = (str(tmp_path / x) for x in ("state", "once", "twice"))
     refresh.backfill_refresh(spark, _split(landed, True), state, "2025-01-06")
+    files = {p: p.stat().st_mtime_ns for p in (tmp_path / "state").rglob("*")}
     increment = _split(landed, False)
     first = refresh.incremental_refresh(spark, state, increment, once, "2025-01-06")
     second = refresh.incremental_refresh(spark, once, increment, twice, "2025-01-06")
     assert sorted(first.collect()) == sorted(second.collect())
-    for name in ("merged/income", "merged/balance", "merged/cash_flow", "profile", "quarantine/payloads"):
+    assert _statements(spark, once) == _statements(spark, twice) != _statements(spark, state)
+    for name in ("profile", "quarantine/payloads", *(name for name, _ in refresh.PUBLISHED)):
         assert _table(spark, once, name) == _table(spark, twice, name)
+
+    # Only months that the load has bars of are written; the earlier state stays as it was.
+    written = {p.name for p in (tmp_path / "once" / "merged" / "prices").glob("trade_month=*")}
+    held = {p.name for p in (tmp_path / "state" / "merged" / "prices").glob("trade_month=*")}
+    assert written and min(written) >= "trade_month=2024-06-01" and len(held - written) > 12
+    assert {p.name for p in (tmp_path / "once" / "stage_prices").glob("price_month=*")} == {p.replace("trade", "price") for p in written}
+    assert files == {p: p.stat().st_mtime_ns for p in (tmp_path / "state").rglob("*")}
