@@ -8,9 +8,9 @@ band are candidates, and each candidate pair is verified with the exact
 weighted similarity.  Verified links are joined to classes.
 
 Hot groups stay harmless: equal texts become one before anything is
-compared; a band's members are compared with one representative and, where
-that leaves them apart, with neighbours in a random order, never all with
-all.  Nothing but the shingle weights' table (of a fixed size) is gathered
+compared, and a band's members are first compared with its most connected
+one.  Only those that such heads leave apart are compared all with all, in
+blocks.  Nothing but the shingle weights' table (of a fixed size) is gathered
 on the driver.
 """
 
@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from finlake.llm.word_blocks import NOT_A_WORD, WordBlock, mixed, repeated, text_slices
@@ -36,7 +36,7 @@ BANDS, ROWS = 14, 4
 BUCKETS = 1 << 18
 RARITY_FLOOR = 0.8
 
-BLOCK_MEMBERS = 2000  # of a band, per task, when neighbours are compared
+BLOCK_MEMBERS = 100  # of a band that are compared all with all at a time
 
 _SAMPLES = BANDS * ROWS
 _LUT = 4096
@@ -214,6 +214,81 @@ def connected(links: DataFrame) -> DataFrame:
         before = now
 
 
+def near_links(members: DataFrame, signed: DataFrame, rarity: np.ndarray, min_similarity: float) -> DataFrame:
+    """Links (``a``, ``b``) that connect all similar texts among the ``members`` (``id``) of each ``band`` and ``key``.
+
+    A band's members are compared with a head: the one whose bands together
+    hold the most members, which is most likely the text that others were
+    copied from.  A head is settled then, and the others go on without it
+    while their band holds several classes.  Once heads add no link, or only
+    small bands are left, the rest is compared all with all.
+    """
+    key = ["band", "key"]
+    shared = stored(members.join(members.groupBy(key).agg(F.count("*").alias("n")).where("n > 1"), key), "shared-bands")
+    reach = shared.groupBy("id").agg(F.sum("n").alias("reach"))
+    apart = shared.drop("n").join(reach, "id").withColumn("root", F.col("id"))
+    links, added = None, True
+    while True:
+        bands = apart.groupBy(key).agg(
+            F.max(F.struct("reach", "id", "root")).alias("head"),
+            F.count("*").alias("n"),
+            F.min("root").alias("low"),
+            F.max("root").alias("high"),
+        )
+        apart = stored(apart.join(bands.where("low < high").drop("low", "high"), key), "bands-apart")
+        largest = apart.agg(F.max("n")).first()[0] or 0
+        if links is not None and (not added or largest <= BLOCK_MEMBERS):
+            return links.union(links_among(apart, signed, rarity, min_similarity)) if largest else links
+        pairs = apart.where("root <> head.root").select(F.least("id", "head.id").alias("a"), F.greatest("id", "head.id").alias("b"))
+        found = stored(verified(pairs.distinct(), signed, rarity, min_similarity), "near-links")
+        added = not found.isEmpty()
+        links = found if links is None else links.union(found)
+        apart = apart.where("id <> head.id").select("id", *key, "reach").join(connected(links), "id", "left")
+        apart = apart.withColumn("root", F.coalesce("root", "id"))
+
+
+def links_among(apart: DataFrame, signed: DataFrame, rarity: np.ndarray, min_similarity: float) -> DataFrame:
+    """Links between members (``id``, ``root``) of different roots in each ``band`` and ``key`` of ``n`` members.
+
+    Every two blocks of a band meet in a group of their own, so that no task
+    holds a large band.
+    """
+    id_type = apart.schema["id"].dataType.simpleString()
+    blocks = F.ceil(F.col("n") / BLOCK_MEMBERS).cast("int")
+    rows = apart.select("id", "root", "band", "key", blocks.alias("blocks"), F.pmod(F.xxhash64("id"), blocks).cast("int").alias("block"))
+    rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    rows = rows.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+
+    def compare(table: pa.Table) -> pa.Table:
+        hashes = [np.frombuffer(x.as_py(), np.uint32) for x in table["shingles"]]
+        counts = np.concatenate([np.frombuffer(x.as_py(), np.uint16) for x in table["counts"]])
+        ends = np.cumsum([len(h) for h in hashes])
+        starts = np.append(0, ends[:-1])
+        hashes = np.concatenate(hashes)
+        own = weights(hashes, counts, rarity)
+        total = np.add.reduceat(own, starts)
+        known, at = np.unique(hashes, return_inverse=True)
+        root = np.asarray(table["root"].combine_chunks().dictionary_encode().indices).copy()
+        one, held = np.zeros(len(known), np.float32), []
+        for i in range(len(starts) - 1):
+            if (root[i + 1 :] == root[i]).all():
+                continue
+            mine = slice(starts[i], ends[i])
+            one[at[mine]] = own[mine]
+            both = np.add.reduceat(np.minimum(one[at[ends[i] :]], own[ends[i] :]), starts[i + 1 :] - ends[i])
+            one[at[mine]] = 0
+            near = both >= min_similarity * (total[i] + total[i + 1 :] - both)
+            for j in np.flatnonzero(near) + i + 1:
+                if root[j] != root[i]:
+                    held.append((i, j))
+                    root[root == root[j]] = root[i]
+        a, b = np.array(held, np.int64).reshape(-1, 2).T
+        return pa.table({"a": table["id"].take(pa.array(a)), "b": table["id"].take(pa.array(b))})
+
+    texts = rows.join(signed.select("id", "shingles", "counts"), "id")
+    return texts.groupBy("band", "key", "low", "high").applyInArrow(compare, f"a {id_type}, b {id_type}")
+
+
 def near_duplicate_classes(
     docs: DataFrame, min_similarity: float = MIN_SIMILARITY, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -233,23 +308,7 @@ def near_duplicate_classes(
 
     members = signed.join(firsts.select(F.col("first").alias("id")).distinct(), "id", "left_semi")
     members = stored(members.select("id", F.posexplode("bands").alias("band", "key")), "bands")
-    groups = members.groupBy("band", "key").agg(F.min("id").alias("head"), F.count("*").alias("n")).where("n > 1")
-    shared = stored(members.join(groups, ["band", "key"]), "shared-bands")
-    to_head = shared.where("id <> head").select(F.col("head").alias("a"), F.col("id").alias("b")).distinct()
-    links = stored(verified(to_head, signed, rarity, min_similarity), "near-links")
-    roots = connected(links)
-
-    # Bands whose members aren't all linked yet: compare neighbours of different classes.
-    rooted = shared.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
-    split = rooted.groupBy("band", "key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-    order = F.xxhash64("id", "band")
-    block = F.pmod(order, F.ceil(F.col("n") / BLOCK_MEMBERS))
-    near = Window.partitionBy("band", "key", "block").orderBy("order", "id")
-    apart = rooted.join(split.select("band", "key"), ["band", "key"]).withColumns({"order": order, "block": block})
-    apart = apart.withColumns({"next": F.lead("id").over(near), "next_root": F.lead("root").over(near)}).where("root <> next_root")
-    more = apart.select(F.least("id", "next").alias("a"), F.greatest("id", "next").alias("b")).distinct()
-    more = more.join(to_head, ["a", "b"], "left_anti")
-    roots = connected(links.union(verified(more, signed, rarity, min_similarity)))
+    roots = connected(near_links(members, signed, rarity, min_similarity))
 
     classes = firsts.join(roots, firsts["first"] == roots["id"], "left").select(*same, F.coalesce("root", "first").alias("class_id"))
     result = signed.select("id", *same).join(classes, same).select("id", "class_id")

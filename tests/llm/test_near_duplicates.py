@@ -3,7 +3,15 @@ import random
 import numpy as np
 import pyarrow as pa
 
-from finlake.llm.near_duplicates import BUCKETS, connected, near_duplicate_classes, text_shingles, weighted_samples
+from finlake.llm.near_duplicates import (
+    BUCKETS,
+    connected,
+    links_among,
+    near_duplicate_classes,
+    signatures,
+    text_shingles,
+    weighted_samples,
+)
 
 
 def prose(seed, n=200):
@@ -46,6 +54,21 @@ def test_classes(spark):
     assert [found[i] for i in (300, 301, 302, 400, 401, 402, None)] == [300, 300, 302, 400, 400, 400, None]
 
 
+def test_copies_are_linked_through_an_original_with_a_middle_id(spark):
+    base = prose(7, 300)  # copies are alike to 0.85, but to each other only to 0.73
+    rows = [(i, " ".join(base if i == 100 else edited(base, 5, i))) for i in range(200)]
+    out = near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.class_id for r in out} == {0}
+
+
+def test_members_that_heads_leave_apart_are_compared_all_with_all(spark):
+    rows = [(i, " ".join(prose(i % 150))) for i in range(300)]
+    signed = signatures(spark.createDataFrame(rows, "id long, text string"), np.ones(BUCKETS, np.float32))
+    apart = signed.selectExpr("id", "id as root", "0 as band", "1L as key", "300L as n")
+    found = links_among(apart, signed, np.ones(BUCKETS, np.float32), 0.8).collect()
+    assert {tuple(sorted(r)) for r in found} == {(i, i + 150) for i in range(150)}
+
+
 def test_long_chains_are_connected(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, 101), (103, 101), (7, 7)]
     random.Random(3).shuffle(links)
