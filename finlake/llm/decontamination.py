@@ -27,7 +27,7 @@ _SEPARATORS = r"[\s\p{Punct}]+"
 
 def words(text: Column) -> Column:
     """Lower-case words, without white space and punctuation."""
-    return F.split(F.regexp_replace(F.lower(text), "^" + _SEPARATORS, ""), _SEPARATORS)
+    return F.array_remove(F.split(F.lower(text), _SEPARATORS), "")
 
 
 def shingles(of: str) -> Column:

@@ -32,6 +32,13 @@ def test_items_are_found_with_small_changes(spark):
     assert {r.doc_id: r.first_word for r in found} == {1: 50, 2: 0, 3: 9}
 
 
+def test_short_question_inside_a_document(spark):
+    question = "What is the capital city of France?"
+    docs = spark.createDataFrame([(1, f"{prose(1, 50)} {question} {prose(2, 50)}"), (2, prose(3, 90))], "doc_id long, text string")
+    found = find_contamination(docs, spark.createDataFrame([(7, question)], "item_id long, text string")).collect()
+    assert [(r.doc_id, r.item_id, r.first_word, r.similarity) for r in found] == [(1, 7, 50, 1.0)]
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b c d e f")], "doc_id long, text string")
     none = spark.createDataFrame([], "item_id long, text string")
