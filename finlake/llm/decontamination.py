@@ -2,10 +2,9 @@
 
 A window as long as an item is laid over a document wherever the two share a
 run of five words, aligned on that run; no other window can reach the wanted
-similarity, which counts such runs.  Window and item are compared by SimHash
-first: fingerprints are cut into one block more than the radius, so any two
-within the radius agree in a block, and an equality join on blocks finds all
-of them.  What remains is verified with the exact weighted similarity.
+similarity, which counts such runs.  A window meets only the item that it is
+laid out for.  The two are compared by SimHash first, which drops most unlike
+windows; what remains is verified with the exact similarity.
 
 Documents meet the items' runs of words in a join that Spark broadcasts
 while the benchmark is small, so texts stay where they are.
@@ -20,7 +19,10 @@ from finlake.session import stored
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
-RADIUS = 11  # bits of 64; texts of similarity 0.8 differ in about six
+# Bits of 64.  Where the end of an item is replaced down to a similarity of 0.8,
+# its window differs in 6 to 10 bits on average and 21 at most in 90,000 trials;
+# unlike texts differ in about 32.
+RADIUS = 24
 
 _SEPARATORS = r"[\s\p{Punct}]+"
 
@@ -50,21 +52,6 @@ def simhash(of: str) -> Column:
     )
 
 
-def hamming_blocks(fingerprint: str) -> Column:
-    """The fingerprint cut into RADIUS + 1 blocks, each with its number."""
-    blocks = RADIUS + 1
-    cuts = [64 * k // blocks for k in range(blocks + 1)]
-    return F.array(
-        *(
-            F.struct(
-                F.lit(k).alias("block"),
-                F.shiftrightunsigned(fingerprint, a).bitwiseAND(F.lit((1 << (b - a)) - 1)).alias("bits"),
-            )
-            for k, (a, b) in enumerate(zip(cuts, cuts[1:]))
-        )
-    )
-
-
 def benchmark_items(benchmark: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Items with their words, shingles, SimHash, and each shingle's weight.
 
@@ -119,10 +106,7 @@ def find_contamination(
         .select("id", "item_id", "first_word", F.expr("slice(words, first_word + 1, n)").alias("window"))
         .withColumn("print", simhash("window"))
     )
-    keys = ["item_id", "block", "bits"]
-    blocks = items.select("item_id", F.inline(hamming_blocks("item_print")))
-    near = windows.select("*", F.inline(hamming_blocks("print"))).join(blocks, keys).drop("block", "bits")
-    pairs = near.dropDuplicates(["id", "item_id", "first_word"]).join(items.select("item_id", "item_print", "weights"), "item_id")
+    pairs = windows.join(items.select("item_id", "item_print", "weights"), "item_id")
     pairs = pairs.where(F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= RADIUS)
     pairs = pairs.withColumn("own", F.array_distinct(shingles("window")))
     shared = F.filter("weights", lambda s: F.array_contains("own", s["shingle"]))

@@ -39,6 +39,14 @@ def test_short_question_inside_a_document(spark):
     assert [(r.doc_id, r.item_id, r.first_word, r.similarity) for r in found] == [(1, 7, 50, 1.0)]
 
 
+def test_items_whose_end_is_replaced(spark):
+    items = [(i, prose(i, 100)) for i in range(60)]  # 86 of 106 runs of five words stay shared
+    rows = [(i, f"{prose(200 + i, 20)} {' '.join(text.split()[:90])} {prose(300 + i, 30)}") for i, text in items]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = find_contamination(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(i, i) for i in range(60)]
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b c d e f")], "doc_id long, text string")
     none = spark.createDataFrame([], "item_id long, text string")
