@@ -55,8 +55,8 @@ def simhash(of: str) -> Column:
 def benchmark_items(benchmark: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Items with their words, shingles, SimHash, and each shingle's weight.
 
-    A shingle weighs one over the number of items that hold it, so that a
-    question template shared by many items doesn't count as any of them.
+    A shingle weighs one over the number of items that hold it, so that an
+    item is also found where only a template shared by many items is missing.
     """
     items = benchmark.where(F.col(id_col).isNotNull()).select(
         F.col(id_col).alias("item_id"), words(F.col(text_col)).alias("item_words")
@@ -80,8 +80,8 @@ def find_contamination(
     """One row per document and benchmark item that it contains.
 
     Columns: the document's id, ``item_id``, ``first_word`` (where the best
-    window begins, in words) and ``similarity`` (weighted Jaccard over runs of
-    five words, at least ``min_similarity``).  Null texts, rows with a null id
+    window begins, in words) and ``similarity`` (Jaccard over runs of five
+    words, plain or weighted, the larger; at least ``min_similarity``).  Null texts, rows with a null id
     and items under five words match nothing.  Rows that share an id count as
     one document.
     """
@@ -111,7 +111,9 @@ def find_contamination(
     pairs = pairs.withColumn("own", F.array_distinct(shingles("window")))
     shared = F.filter("weights", lambda s: F.array_contains("own", s["shingle"]))
     total = lambda column: F.aggregate(column, F.lit(0.0), lambda sum_, s: sum_ + s["weight"])
-    similarity = total(shared) / (total(F.col("weights")) + F.size("own") - F.size(shared))
+    other = F.size("own") - F.size(shared)
+    plain = F.size(shared) / (F.size("weights") + other)
+    similarity = F.greatest(plain, total(shared) / (total(F.col("weights")) + other))
     return (
         pairs.withColumn("similarity", similarity)
         .where(F.col("similarity") >= min_similarity)

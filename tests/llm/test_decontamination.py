@@ -47,6 +47,14 @@ def test_items_whose_end_is_replaced(spark):
     assert sorted((r.doc_id, r.item_id) for r in found) == [(i, i) for i in range(60)]
 
 
+def test_passage_shared_by_several_items(spark):
+    passage = prose(1, 200)
+    items = [(i, f"{passage} {prose(10 + i, 10)}") for i in range(5)]
+    docs = spark.createDataFrame([(1, f"{prose(2, 50)} {passage} {prose(3, 50)}")], "doc_id long, text string")
+    found = find_contamination(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert sorted(r.item_id for r in found) == [0, 1, 2, 3, 4]
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b c d e f")], "doc_id long, text string")
     none = spark.createDataFrame([], "item_id long, text string")
