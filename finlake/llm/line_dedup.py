@@ -4,7 +4,7 @@ A line here ends at a line break or at a clause's punctuation, so a passage is
 found inside a paragraph too.  Every three consecutive lines are
 hashed; where a window occurs again anywhere in the corpus, all but its first
 occurrence go.  Covered lines are merged into runs, so a long passage is cut
-out in one piece.
+out in one piece, and a list of short lines counts with its whole length.
 
 Windows are counted with a partial aggregate per task, so a passage in a
 third of all documents is still one row per task; the join that finds its
@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 LINES = 3
-MIN_BYTES = 40  # shorter windows ("Yes. No. Yes.") repeat by chance
+MIN_BYTES = 40  # shorter runs of lines ("Yes. No. Yes.") repeat by chance
 
 _LINE_END = "[\n.,;:?]"
 
@@ -28,14 +28,13 @@ def lines(text: Column) -> Column:
 
 
 def line_windows(docs: DataFrame) -> DataFrame:
-    """``id``, position and hash of every window of three lines (of 40 bytes or more)."""
+    """``id``, position and hash of every window of three lines."""
     bare = docs.where("id is not null").select("id", F.split("text", _LINE_END).alias("lines"))
     bare = bare.where(F.size("lines") >= LINES)
     own = [F.slice("lines", k + 1, F.size("lines") - LINES + 1).alias(f"line{k}") for k in range(LINES)]
     window = [f"window.line{k}" for k in range(LINES)]
     return (
         bare.select("id", F.posexplode(F.arrays_zip(*own)).alias("first_line", "window"))
-        .where(sum((F.octet_length(line) for line in window), F.lit(0)) >= MIN_BYTES)
         .select("id", "first_line", F.xxhash64(*window).alias("window"))
     )
 
@@ -69,14 +68,14 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     rows = docs.drop("removed_lines")
     runs = repeated_runs(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")))
     runs = runs.select(F.col("id").alias("_id"), F.col("runs").alias("_runs"))
-    kept = F.filter(
-        lines(F.col(text_col)),
-        lambda line, i: ~F.exists("_runs", lambda run: (i >= run["first"]) & (i <= run["last"])),
-    )
+    joined = rows.join(runs, rows[id_col] == runs["_id"], "left")
+    joined = joined.withColumn("_lines", F.when(F.col("_runs").isNotNull(), lines(F.col(text_col))))
+    size = lambda run: F.octet_length(F.array_join(F.slice("_lines", run["first"] + 1, run["last"] - run["first"] + 1), ""))
+    joined = joined.withColumn("_runs", F.filter("_runs", lambda run: size(run) >= MIN_BYTES))
+    kept = F.filter("_lines", lambda line, i: ~F.exists("_runs", lambda run: (i >= run["first"]) & (i <= run["last"])))
     removed = F.aggregate("_runs", F.lit(0), lambda total, run: total + run["last"] - run["first"] + 1)
     return (
-        rows.join(runs, rows[id_col] == runs["_id"], "left")
-        .withColumns(
+        joined.withColumns(
             {
                 text_col: F.when(F.col("_runs").isNull(), F.col(text_col)).otherwise(F.array_join(kept, "")),
                 "removed_lines": F.coalesce(removed, F.lit(0)),

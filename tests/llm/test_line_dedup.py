@@ -23,6 +23,12 @@ def test_later_occurrences_go_and_the_rest_stays(spark):
     assert found[52].count("Own sentence 52-2") == 1
 
 
+def test_long_lists_of_short_lines_go(spark):
+    menu = "Home, News, Shop, Cart, Help, Jobs, Team, Blog, Maps, Mail, "
+    found = {r.doc_id: r.text for r in cut(spark, [(i, own(i) + menu + own(i + 10), "x") for i in (1, 2)])}
+    assert found == {1: own(1) + menu + own(11), 2: own(2) + own(12)}
+
+
 def test_odd_rows_stay(spark):
     rows = [(1, PASSAGE, "x"), (1, PASSAGE, "x"), (2, PASSAGE, "x"), (None, PASSAGE, "x"), (3, None, "x"), (4, "", None)]
     found = sorted(((r.doc_id, r.text) for r in cut(spark, rows)), key=repr)
