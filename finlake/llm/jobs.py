@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from finlake.llm.decontamination import find_contamination
+from finlake.llm.filter_audit import audit_filter_orders, documents_by_failure
 from finlake.llm.line_dedup import drop_repeated_lines
 from finlake.llm.near_duplicates import near_duplicate_classes
 from finlake.llm.packing import pack_best_fit, token_pieces
@@ -153,3 +154,9 @@ def line_deduplicated(spark: SparkSession, root: str) -> DataFrame:
 def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:
     """Documents that contain a benchmark item, with the item and its place."""
     return find_contamination(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+
+
+def filter_interactions(spark: SparkSession, root: str) -> DataFrame:
+    """What five filters remove from each source's documents, in each of their 120 orders."""
+    counts = documents_by_failure(_table(spark, root, "documents"), _table(spark, root, "labels"), F.col("source"))
+    return audit_filter_orders(counts)
