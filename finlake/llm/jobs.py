@@ -22,6 +22,8 @@ from finlake.llm.quality_model import THRESHOLD, fit_quality_model, score_qualit
 from finlake.llm.repetition import repetition_rules
 from finlake.llm.secret_scan import SECRET_RULES, document_key, find_secrets, same_document
 from finlake.llm.token_files import read_token_files, write_token_files
+from finlake.llm.toxicity import THRESHOLD as TOXIC
+from finlake.llm.toxicity import labelled_sample, learn_lexicon, toxicity
 from finlake.llm.url_filter import UrlRule, host_of, host_reputation, judge_urls, page_is_bad
 from finlake.llm.warc import index_warc, write_warc
 from finlake.session import fresh_dir, stored
@@ -125,13 +127,18 @@ def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     return near_duplicate_classes(_table(spark, root, "documents"))
 
 
+def _fold(doc_id: Column) -> Column:
+    """0 (held out from learning) to 4, by the id's checksum; a null id counts as empty text."""
+    return F.crc32(F.coalesce(doc_id.cast("string"), F.lit("")).cast("binary")) % 5
+
+
 def scored_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``doc_id``, ``held_out``, ``score`` and ``predicted`` of every document.
 
     A fifth of the ids, chosen by checksum, is held out from learning and
-    another fifth calibrates the scores.  A null id counts as empty text.
+    another fifth calibrates the scores.
     """
-    fold = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 5
+    fold = _fold(F.col("doc_id"))
     stats = stored(statistics(docs), "document-statistics")
     known = labels.select("doc_id", "quality").where("quality in (0, 1)").dropDuplicates(["doc_id"])
     model = fit_quality_model(stats.join(known, "doc_id").where(fold != 0), F.col("quality"), fold == 1)
@@ -160,3 +167,11 @@ def filter_interactions(spark: SparkSession, root: str) -> DataFrame:
     """What five filters remove from each source's documents, in each of their 120 orders."""
     counts = documents_by_failure(_table(spark, root, "documents"), _table(spark, root, "labels"), F.col("source"))
     return audit_filter_orders(counts)
+
+
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's probability of being toxic, by a lexicon learned from four fifths of the labels."""
+    docs, fold = _table(spark, root, "documents"), _fold(F.col("doc_id"))
+    sample = labelled_sample(docs, _table(spark, root, "labels").where(fold != 0))
+    scored = toxicity(docs, learn_lexicon(sample, calibrate=fold == 1), "doc_id")
+    return scored.select("doc_id", (fold == 0).alias("held_out"), "score", (F.col("score") >= TOXIC).cast("int").alias("predicted"))
