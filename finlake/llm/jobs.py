@@ -25,6 +25,7 @@ from finlake.llm.token_files import read_token_files, write_token_files
 from finlake.llm.toxicity import THRESHOLD as TOXIC
 from finlake.llm.toxicity import labelled_sample, learn_lexicon, toxicity
 from finlake.llm.url_filter import UrlRule, host_of, host_reputation, judge_urls, page_is_bad
+from finlake.llm.vector_codes import vector_codes
 from finlake.llm.warc import index_warc, write_warc
 from finlake.session import fresh_dir, stored
 
@@ -175,3 +176,8 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     sample = labelled_sample(docs, _table(spark, root, "labels").where(fold != 0))
     scored = toxicity(docs, learn_lexicon(sample, calibrate=fold == 1), "doc_id")
     return scored.select("doc_id", (fold == 0).alias("held_out"), "score", (F.col("score") >= TOXIC).cast("int").alias("predicted"))
+
+
+def compressed_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding's four-byte code and what it loses."""
+    return vector_codes(_table(spark, root, "embeddings"))
