@@ -61,9 +61,13 @@ def write_load(cells: DataFrame, universe: DataFrame, folder: str) -> None:
         write_table(wide, f"{folder}/{statement}_{period}", KEYS)
 
 
-def read_table(spark: SparkSession, folders: Sequence[str], statement: str, period: str) -> DataFrame:
-    """One wide table, from the ``folders`` of all its loads."""
+def read_table(
+    spark: SparkSession, folders: Sequence[str], statement: str, period: str, companies: DataFrame | None = None
+) -> DataFrame:
+    """One wide table, from the ``folders`` of all its loads, or only the rows of some ``companies`` (``ticker``)."""
     files = spark.read.option("mergeSchema", True).parquet(*(f"{folder}/{statement}_{period}" for folder in folders))
+    if companies is not None:
+        files = files.join(companies, "ticker", "left_semi")
     items = sorted(set(files.columns) - {*KEYS, *FETCH})
     return first_per_group(files, KEYS, [F.col("fetched_at").desc()]).select(*KEYS, *(f"`{c}`" for c in items), *FETCH)
 
