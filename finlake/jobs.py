@@ -21,6 +21,7 @@ from finlake.plans import (
     audit,
     checks,
     ingest,
+    known,
     marts,
     performance,
     refresh,
@@ -517,3 +518,9 @@ def daily_valuation_history(spark: SparkSession, root: str) -> DataFrame:
 def price_performance(spark: SparkSession, root: str) -> DataFrame:
     """Return, volatility and deepest fall of each share over 1, 12 and 48 months, beside its sector's median return."""
     return performance.price_performance(adjusted_prices(spark, root), Warehouse(spark, root).stage_profile())
+
+
+def valuation_as_known(spark: SparkSession, root: str) -> DataFrame:
+    """Every company valued at each month end from only the data fetched by then."""
+    landing, universe = Landing(spark, root), Warehouse(spark, root).universe()
+    return known.valuation_as_known(landing.price_bars, landing.statement_cells, landing.company_payloads, universe)

@@ -27,8 +27,8 @@ def no_nan(c: Column | str) -> Column:
     return F.nanvl(col, F.lit(None).cast("double"))
 
 
-def price_rows(price_bars: DataFrame) -> DataFrame:
-    """Landed bars with ``trade_date`` parsed and NaN prices as NULL."""
+def price_rows(price_bars: DataFrame, *kept: str) -> DataFrame:
+    """Landed bars with ``trade_date`` parsed and NaN prices as NULL, and the ``kept`` columns as they are."""
     return price_bars.select(
         "ticker",
         trade_date_from_text("date").alias("trade_date"),
@@ -36,6 +36,7 @@ def price_rows(price_bars: DataFrame) -> DataFrame:
         "volume",
         "load_id",
         "fetched_at",
+        *kept,
     )
 
 
@@ -85,8 +86,8 @@ def price_load_window(price_bars: DataFrame, as_of: str, backfill: bool) -> Data
     return inside.withColumn("trade_date", trade_date_from_text("date"))
 
 
-def statement_rows(cells: DataFrame) -> DataFrame:
-    """Landed cells with the report date as a date, item names in snake_case and NaN as NULL."""
+def statement_rows(cells: DataFrame, *kept: str) -> DataFrame:
+    """Landed cells with the report date as a date, item names in snake_case and NaN as NULL, and the ``kept`` columns."""
     return cells.select(
         "ticker",
         "statement",
@@ -96,6 +97,7 @@ def statement_rows(cells: DataFrame) -> DataFrame:
         no_nan("value").alias("value"),
         "load_id",
         "fetched_at",
+        *kept,
     )
 
 
@@ -156,15 +158,19 @@ def profile_dimension(payloads: DataFrame, universe: DataFrame) -> DataFrame:
     """
     # A global aggregate has exactly one row, so broadcasting it is bounded.
     rows = payloads.join(F.broadcast(latest_load(payloads)), "load_id")
-    rows = parsed_payloads(restrict_to_universe(rows, universe))
-    rows = first_per_group(rows, ["ticker"], [F.col("fetched_at").desc()])
+    rows = first_per_group(profile_rows(restrict_to_universe(rows, universe), "fetched_at"), ["ticker"], [F.col("fetched_at").desc()])
+    return rows.drop("fetched_at")
+
+
+def profile_rows(payloads: DataFrame, *kept: str) -> DataFrame:
+    """Every payload that parses, as columns, with the ``kept`` columns."""
     fields = []
     for key, column in PROFILE_KEYS:
         v = F.col(f"j.{key}")
         if column == "market_cap":
             v = v.cast("double")
         fields.append(v.alias(column))
-    return rows.select("ticker", *fields, "load_id")
+    return parsed_payloads(payloads).select("ticker", *fields, "load_id", *kept)
 
 
 def universe_attributes(payloads: DataFrame) -> DataFrame:

@@ -3,48 +3,33 @@
 Regular expressions over flat, well-formed tables: the first ``<table>`` of
 a page, its first row of ``<th>`` cells as the header, then each ``<tr>`` of
 ``<td>`` cells as a data row.  Nested tables and merged cells are not
-supported.  All of it is array and string functions on each page's row, so
-pages are processed where they are read, with no shuffle.
+supported.  Each page's row is processed where it is read, with no shuffle.
 """
 
 from __future__ import annotations
 
+import html
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType
 
-# Named character references decoded in cell text; '&amp;' goes last so
-# that '&amp;lt;' decodes to the text '&lt;'.
-ENTITIES = (
-    ("&lt;", "<"),
-    ("&gt;", ">"),
-    ("&quot;", '"'),
-    ("&apos;", "'"),
-    ("&nbsp;", " "),
-    ("&amp;", "&"),
-)
-
-
-_NUMBER = "&#([0-9]{1,7}|[xX][0-9a-fA-F]{1,6});"
 
+@F.pandas_udf(ArrayType(StringType()))
+def decoded(cells: pd.Series) -> pd.Series:
+    """Cell texts with each character reference decoded once; impossible code points become U+FFFD.
 
-def decode_numbers(text: Column) -> Column:
-    """``text`` with decimal and hexadecimal character references decoded."""
-
-    def decoded(part: Column) -> Column:
-        number = F.regexp_extract(part, "^" + _NUMBER, 1)
-        code = F.when(number.rlike("^[xX]"), F.substring(number, 2, 6)).otherwise(F.conv(number, 10, 16))
-        char = F.decode(F.unhex(F.lpad(code, 8, "0")), "UTF-32")
-        return F.when(number == "", part).otherwise(F.concat(char, F.regexp_replace(part, "^" + _NUMBER, "")))
-
-    return F.array_join(F.transform(F.split(text, f"(?={_NUMBER})"), decoded), "")
+    Python's standard library holds the whole table of names.  Only the cells
+    of constituent tables come here, not the pages.
+    """
+    return cells.map(lambda row: row if row is None else [html.unescape(text or "") for text in row])
 
 
-def cell_text(raw: Column) -> Column:
-    """A cell's text: tags removed, entities decoded, surrounding white space trimmed."""
-    c = decode_numbers(F.regexp_replace(raw, r"<[^>]*>", ""))
-    for entity, char in ENTITIES:
-        c = F.replace(c, F.lit(entity), F.lit(char))
-    return F.regexp_replace(c, r"^[\s\u00a0]+|[\s\u00a0]+$", "")
+def cell_texts(raw: Column) -> Column:
+    """The texts of an array of cells: tags removed, character references decoded, surrounding white space trimmed."""
+    plain = F.transform(raw, lambda c: F.regexp_replace(c, r"<[^>]*>", ""))
+    return F.transform(decoded(plain), lambda c: F.regexp_replace(c, r"^[\s\u00a0]+|[\s\u00a0]+$", ""))
 
 
 def _cells(row: Column, tag: str) -> Column:
@@ -62,11 +47,10 @@ def table_column(pages: DataFrame, header: str = "Symbol", id_col: str = "page_i
     rows = F.regexp_extract_all(table, F.lit(r"(?is)<tr\b[^>]*>(.*?)</tr\s*>"), 1)
     staged = pages.select(F.col(id_col).alias("page_id"), rows.alias("rows"))
     header_row = F.try_element_at(F.filter("rows", lambda r: r.rlike(r"(?i)<th\b")), F.lit(1))
-    header_cells = F.transform(_cells(header_row, "th"), cell_text)
-    staged = staged.select(
+    staged = staged.withColumn("header_cells", cell_texts(_cells(header_row, "th"))).select(
         "page_id",
         "rows",
-        F.array_position(header_cells, header).alias("col_idx"),
+        F.array_position("header_cells", header).alias("col_idx"),
         F.array_position(F.col("rows"), header_row).alias("header_pos"),
     ).filter(F.col("col_idx") > 0)
     data_rows = F.filter(
@@ -74,7 +58,8 @@ def table_column(pages: DataFrame, header: str = "Symbol", id_col: str = "page_i
         lambda r: r.rlike(r"(?i)<td\b"),
     )
     exploded = staged.select("page_id", "col_idx", F.posexplode(data_rows).alias("pos", "row"))
-    symbol = cell_text(F.try_element_at(_cells(F.col("row"), "td"), F.col("col_idx").cast("int")))
+    cell = F.try_element_at(_cells(F.col("row"), "td"), F.col("col_idx").cast("int"))
+    symbol = F.when(cell.isNotNull(), F.element_at(cell_texts(F.array(cell)), 1))
     return exploded.select(
         "page_id",
         (F.col("pos") + 1).cast("bigint").alias("row_position"),

@@ -247,3 +247,10 @@ def test_character_references_are_decoded(spark):
     page = "<table><tr><th>&#83;ymbol</th></tr><tr><td>&nbsp;BRK&#46;B&#xA0;</td></tr><tr><td>A&#x26;#46;&amp;</td></tr></table>"
     pages = spark.createDataFrame([(1, page)], "page_id bigint, html string")
     assert [r["symbol"] for r in universe.constituents_from_html(pages).orderBy("row_position").collect()] == ["BRK.B", "A&#46;&"]
+
+
+def test_every_kind_of_character_reference_is_decoded_once(spark):
+    cells = {"&#9999999;A": "\ufffdA", "A&#38;lt;B": "A&lt;B", "&eacute;&ndash;x": "é–x", "&#0;&#xD800;B": "\ufffd\ufffdB", "&bogus;": "&bogus;", "": ""}
+    page = "<table><tr><th>Symbol</th></tr>" + "".join(f"<tr><td>{cell}</td></tr>" for cell in cells) + "<tr><td/></tr></table>"
+    pages = spark.createDataFrame([(1, page)], "page_id bigint, html string")
+    assert [r["symbol"] for r in universe.constituents_from_html(pages).orderBy("row_position").collect()] == [*cells.values(), None]
