@@ -9,9 +9,10 @@ weighted similarity.  Verified links are joined to classes.
 
 Hot groups stay harmless: equal texts become one before anything is
 compared, and a band's members are first compared with its most connected
-one.  Only those that such heads leave apart are compared all with all, in
-blocks.  Nothing but the shingle weights' table (of a fixed size) is gathered
-on the driver.
+one.  What such heads leave apart is few texts, and these meet only where they
+share one of their rarest shingles, as any two that are similar enough must.
+Nothing but the shingle weights' table (of a fixed size) is gathered on the
+driver.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from finlake.llm.word_blocks import NOT_A_WORD, WordBlock, mixed, repeated, text_slices
@@ -36,7 +37,9 @@ BANDS, ROWS = 14, 4
 BUCKETS = 1 << 18
 RARITY_FLOOR = 0.8
 
-BLOCK_MEMBERS = 100  # of a band that are compared all with all at a time
+HEADS = 2  # members of a band that all its others are compared with
+MAX_COUNT = 65_535  # more repetitions of a shingle in one text count as so many
+SLICE = 500_000  # bytes of text handled at a time: samples take many arrays of that length
 
 _SAMPLES = BANDS * ROWS
 _LUT = 4096
@@ -69,7 +72,7 @@ def text_shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray,
     keys = np.sort((text.astype(np.uint64) << np.uint64(32)) | (runs >> np.uint64(32)))
     new = np.append(True, keys[1:] != keys[:-1])[: len(keys)]
     starts = np.flatnonzero(new)
-    counts = np.diff(np.append(starts, len(keys)))
+    counts = np.minimum(np.diff(np.append(starts, len(keys))), MAX_COUNT)
     keys = keys[starts]
     return (keys >> np.uint64(32)).astype(np.int64), keys.astype(np.uint32), counts, block
 
@@ -80,7 +83,7 @@ def shingle_rarity(docs: DataFrame) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, texts = np.zeros(BUCKETS, np.int64), 0
         for batch in batches:
-            for part in text_slices(batch, "text"):
+            for part in text_slices(batch, "text", SLICE):
                 _, hashes, _, _ = text_shingles(part["text"])
                 held += np.bincount(hashes % BUCKETS, minlength=BUCKETS)
                 texts += len(part)
@@ -131,7 +134,7 @@ def signatures(docs: DataFrame, rarity: np.ndarray) -> DataFrame:
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch, "text"):
+            for part in text_slices(batch, "text", SLICE):
                 text, hashes, counts, block = text_shingles(part["text"])
                 samples = weighted_samples(text, hashes, weights(hashes, counts, rarity)) if len(text) else np.zeros((0, _SAMPLES), np.float32)
                 bits = samples.view(np.uint32).astype(np.uint64).reshape(-1, BANDS, ROWS)
@@ -151,7 +154,7 @@ def signatures(docs: DataFrame, rarity: np.ndarray) -> DataFrame:
                         pa.array((after - first).astype(np.int64)),
                         pa.ListArray.from_arrays(pa.array(band_ends.astype(np.int32)), pa.array(bands.ravel().view(np.int64))),
                         binary(hashes, 4),
-                        binary(np.minimum(counts, 65_535).astype(np.uint16), 2),
+                        binary(counts.astype(np.uint16), 2),
                     ],
                     ["id", "content", "n_words", "bands", "shingles", "counts"],
                 )
@@ -219,74 +222,73 @@ def near_links(members: DataFrame, signed: DataFrame, rarity: np.ndarray, min_si
 
     A band's members are compared with a head: the one whose bands together
     hold the most members, which is most likely the text that others were
-    copied from.  A head is settled then, and the others go on without it
-    while their band holds several classes.  Once heads add no link, or only
-    small bands are left, the rest is compared all with all.
+    copied from.  After HEADS of them, texts that share a band but no class
+    yet are compared wherever they can be similar at all.
     """
     key = ["band", "key"]
     shared = stored(members.join(members.groupBy(key).agg(F.count("*").alias("n")).where("n > 1"), key), "shared-bands")
     reach = shared.groupBy("id").agg(F.sum("n").alias("reach"))
     apart = shared.drop("n").join(reach, "id").withColumn("root", F.col("id"))
-    links, added = None, True
-    while True:
-        bands = apart.groupBy(key).agg(
-            F.max(F.struct("reach", "id", "root")).alias("head"),
-            F.count("*").alias("n"),
-            F.min("root").alias("low"),
-            F.max("root").alias("high"),
-        )
-        apart = stored(apart.join(bands.where("low < high").drop("low", "high"), key), "bands-apart")
-        largest = apart.agg(F.max("n")).first()[0] or 0
-        if links is not None and (not added or largest <= BLOCK_MEMBERS):
-            return links.union(links_among(apart, signed, rarity, min_similarity)) if largest else links
+    several = F.min("root") < F.max("root")
+    links = None
+    for _ in range(HEADS):
+        bands = apart.groupBy(key).agg(F.max(F.struct("reach", "id", "root")).alias("head"), several.alias("several"))
+        apart = stored(apart.join(bands.where("several").drop("several"), key), "bands-apart")
         pairs = apart.where("root <> head.root").select(F.least("id", "head.id").alias("a"), F.greatest("id", "head.id").alias("b"))
         found = stored(verified(pairs.distinct(), signed, rarity, min_similarity), "near-links")
-        added = not found.isEmpty()
         links = found if links is None else links.union(found)
         apart = apart.where("id <> head.id").select("id", *key, "reach").join(connected(links), "id", "left")
         apart = apart.withColumn("root", F.coalesce("root", "id"))
+    left = stored(apart.groupBy(key).agg(several.alias("several")).where("several"), "bands-left")
+    texts = stored(apart.join(left, key, "left_semi").select("id", "root").distinct(), "texts-left")
+    return links.union(verified(possible_pairs(texts, signed, rarity, min_similarity), signed, rarity, min_similarity))
 
 
-def links_among(apart: DataFrame, signed: DataFrame, rarity: np.ndarray, min_similarity: float) -> DataFrame:
-    """Links between members (``id``, ``root``) of different roots in each ``band`` and ``key`` of ``n`` members.
+def possible_pairs(texts: DataFrame, signed: DataFrame, rarity: np.ndarray, min_similarity: float) -> DataFrame:
+    """Pairs (``a``, ``b``) of ``texts`` (``id``) of different ``root`` that hold all those of ``min_similarity``.
 
-    Every two blocks of a band meet in a group of their own, so that no task
-    holds a large band.
+    Each text lists its shingles from the rarest to the commonest.  Two texts
+    that are similar enough share so much weight that the first shingle they
+    have in common comes early in both lists: before a share of 1 - s of the
+    heavier text's weight is over, and of (1 - s) / (1 + s) of the lighter's.
+    Shingles that one text alone holds use up its share without meeting any.
     """
-    id_type = apart.schema["id"].dataType.simpleString()
-    blocks = F.ceil(F.col("n") / BLOCK_MEMBERS).cast("int")
-    rows = apart.select("id", "root", "band", "key", blocks.alias("blocks"), F.pmod(F.xxhash64("id"), blocks).cast("int").alias("block"))
-    rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    rows = rows.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-
-    def compare(table: pa.Table) -> pa.Table:
-        hashes = [np.frombuffer(x.as_py(), np.uint32) for x in table["shingles"]]
-        counts = np.concatenate([np.frombuffer(x.as_py(), np.uint16) for x in table["counts"]])
-        ends = np.cumsum([len(h) for h in hashes])
-        starts = np.append(0, ends[:-1])
-        hashes = np.concatenate(hashes)
-        own = weights(hashes, counts, rarity)
-        total = np.add.reduceat(own, starts)
-        known, at = np.unique(hashes, return_inverse=True)
-        root = np.asarray(table["root"].combine_chunks().dictionary_encode().indices).copy()
-        one, held = np.zeros(len(known), np.float32), []
-        for i in range(len(starts) - 1):
-            if (root[i + 1 :] == root[i]).all():
-                continue
-            mine = slice(starts[i], ends[i])
-            one[at[mine]] = own[mine]
-            both = np.add.reduceat(np.minimum(one[at[ends[i] :]], own[ends[i] :]), starts[i + 1 :] - ends[i])
-            one[at[mine]] = 0
-            near = both >= min_similarity * (total[i] + total[i + 1 :] - both)
-            for j in np.flatnonzero(near) + i + 1:
-                if root[j] != root[i]:
-                    held.append((i, j))
-                    root[root == root[j]] = root[i]
-        a, b = np.array(held, np.int64).reshape(-1, 2).T
-        return pa.table({"a": table["id"].take(pa.array(a)), "b": table["id"].take(pa.array(b))})
-
-    texts = rows.join(signed.select("id", "shingles", "counts"), "id")
-    return texts.groupBy("band", "key", "low", "high").applyInArrow(compare, f"a {id_type}, b {id_type}")
+    id_type = texts.schema["id"].dataType.simpleString()
+
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in (batch.slice(i, 200) for i in range(0, len(batch), 200)):
+                hashes = [np.frombuffer(x.as_py(), np.uint32) for x in part["shingles"]]
+                counts = [np.frombuffer(x.as_py(), np.uint16) for x in part["counts"]]
+                own = [weights(h, c, rarity).astype(float) for h, c in zip(hashes, counts)]
+                at = pa.array(np.repeat(np.arange(len(part)), [len(h) for h in hashes]))
+                total = pa.array([w.sum() for w in own])
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        part["id"].take(at),
+                        part["root"].take(at),
+                        total.take(at),
+                        pa.array(np.concatenate(hashes).astype(np.int64)),
+                        pa.array(np.concatenate(own)),
+                    ],
+                    ["id", "root", "total", "shingle", "weight"],
+                )
+
+    rows = texts.join(signed.select("id", "shingles", "counts"), "id").mapInArrow(
+        spread, f"id {id_type}, root {id_type}, total double, shingle bigint, weight double"
+    )
+    rows = stored(rows, "shingles-left")
+    held = stored(rows.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1"), "shared-shingles")
+    text = Window.partitionBy("id")
+    # Weight of the shingles that come earlier; those of one text alone come first.
+    earlier = F.col("total") - F.sum("weight").over(text) + F.sum("weight").over(text.orderBy("n", "shingle")) - F.col("weight")
+    rows = rows.join(held, "shingle").withColumn("earlier", earlier / F.col("total") - 1e-6)
+    rows = stored(rows.where(F.col("earlier") <= 1 - min_similarity).drop("weight", "n"), "rarest-shingles")
+    light = rows.where(F.col("earlier") <= (1 - min_similarity) / (1 + min_similarity)).alias("x")
+    size = F.col("x.total") / F.col("y.total")
+    meet = (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.root") != F.col("y.root")) & size.between(min_similarity - 1e-6, 1 + 1e-6)
+    pairs = light.join(rows.alias("y"), meet)
+    return pairs.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
 
 
 def near_duplicate_classes(

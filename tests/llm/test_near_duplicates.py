@@ -6,10 +6,12 @@ import pyarrow as pa
 from finlake.llm.near_duplicates import (
     BUCKETS,
     connected,
-    links_among,
     near_duplicate_classes,
+    possible_pairs,
+    shingle_rarity,
     signatures,
     text_shingles,
+    weighted_jaccard,
     weighted_samples,
 )
 
@@ -61,12 +63,35 @@ def test_copies_are_linked_through_an_original_with_a_middle_id(spark):
     assert {r.class_id for r in out} == {0}
 
 
-def test_members_that_heads_leave_apart_are_compared_all_with_all(spark):
-    rows = [(i, " ".join(prose(i % 150))) for i in range(300)]
-    signed = signatures(spark.createDataFrame(rows, "id long, text string"), np.ones(BUCKETS, np.float32))
-    apart = signed.selectExpr("id", "id as root", "0 as band", "1L as key", "300L as n")
-    found = links_among(apart, signed, np.ones(BUCKETS, np.float32), 0.8).collect()
-    assert {tuple(sorted(r)) for r in found} == {(i, i + 150) for i in range(150)}
+def test_possible_pairs_hold_all_similar_ones(spark):
+    pick, even = random.Random(11), np.random.default_rng(2).uniform(0.8, 1, BUCKETS).astype(np.float32)
+    texts = []
+    for i in range(60):
+        words = prose(i % 6, pick.randrange(200, 260))  # six families of texts cut at different lengths
+        texts.append(" ".join(edited(words, pick.randrange(0, 5), i) + words[: pick.choice([0, 0, 30])]))
+    docs = spark.createDataFrame(list(enumerate(texts)), "id long, text string")
+    signed = signatures(docs, even)
+    own = {r.id: (r.shingles, r.counts) for r in signed.collect()}
+    similar = {(a, b) for a in own for b in own if a < b and weighted_jaccard(own[a], own[b], even) >= 0.8}
+    found = {tuple(r) for r in possible_pairs(signed.selectExpr("id", "id as root"), signed, even, 0.8).collect()}
+    assert 20 < len(similar) and similar <= found and len(found) < 60 * 59 / 4
+
+
+def test_classes_equal_comparing_every_pair(spark):
+    pick = random.Random(12)
+    families = [prose(i, 250) for i in range(8)]
+    rows = [(i, " ".join(edited(pick.choice(families), pick.choice([0, 1, 2, 12, 60]), i))) for i in range(160)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    named = docs.selectExpr("doc_id as id", "text")
+    rarity = shingle_rarity(named)
+    own = {r.id: (r.shingles, r.counts) for r in signatures(named, rarity).collect()}
+    root = {i: i for i in own}
+    for a in own:
+        for b in own:
+            if a < b and root[a] != root[b] and weighted_jaccard(own[a], own[b], rarity) >= 0.8:
+                low, high = sorted((root[a], root[b]))
+                root = {i: low if r == high else r for i, r in root.items()}
+    assert {r.doc_id: r.class_id for r in near_duplicate_classes(docs).collect()} == root
 
 
 def test_long_chains_are_connected(spark):
