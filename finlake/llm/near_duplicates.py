@@ -176,9 +176,7 @@ def weighted_jaccard(a: tuple[bytes, bytes], b: tuple[bytes, bytes], rarity: np.
 def verified(pairs: DataFrame, signed: DataFrame, rarity: np.ndarray, min_similarity: float) -> DataFrame:
     """Those of ``pairs`` (``a``, ``b``) whose texts are similar enough."""
     pairs = stored(pairs, "near-pairs")
-    asked = pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "id")
-    texts = stored(signed.join(asked, "id", "left_semi").select("id", "shingles", "counts"), "near-texts")
-    side = lambda name: texts.select(
+    side = lambda name: signed.select(
         F.col("id").alias(name), F.col("shingles").alias(f"{name}_shingles"), F.col("counts").alias(f"{name}_counts")
     )
     id_type = pairs.schema["a"].dataType.simpleString()
@@ -228,6 +226,9 @@ def near_links(members: DataFrame, signed: DataFrame, rarity: np.ndarray, min_si
     key = ["band", "key"]
     shared = stored(members.join(members.groupBy(key).agg(F.count("*").alias("n")).where("n > 1"), key), "shared-bands")
     reach = shared.groupBy("id").agg(F.sum("n").alias("reach"))
+    # Shingles are as long as the texts: only those of texts that share a band go further, and they are moved once.
+    signed = signed.select("id", "shingles", "counts").join(reach.select("id").hint("merge"), "id", "left_semi")
+    signed = stored(signed, "shared-texts")
     apart = shared.drop("n").join(reach, "id").withColumn("root", F.col("id"))
     several = F.min("root") < F.max("root")
     links = None
@@ -285,9 +286,11 @@ def possible_pairs(texts: DataFrame, signed: DataFrame, rarity: np.ndarray, min_
     rows = rows.join(held, "shingle").withColumn("earlier", earlier / F.col("total") - 1e-6)
     rows = stored(rows.where(F.col("earlier") <= 1 - min_similarity).drop("weight", "n"), "rarest-shingles")
     light = rows.where(F.col("earlier") <= (1 - min_similarity) / (1 + min_similarity)).alias("x")
-    size = F.col("x.total") / F.col("y.total")
-    meet = (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.root") != F.col("y.root")) & size.between(min_similarity - 1e-6, 1 + 1e-6)
-    pairs = light.join(rows.alias("y"), meet)
+    # Whatever two texts share comes from their first common shingle on, so enough weight must be left in both there.
+    left = F.least(*(F.col(f"{t}.total") * (1 - F.col(f"{t}.earlier")) for t in "xy"))
+    enough = left >= min_similarity / (1 + min_similarity) * (F.col("x.total") + F.col("y.total"))
+    lighter = F.col("x.total") <= F.col("y.total") * (1 + 1e-6)
+    pairs = light.join(rows.alias("y"), (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.root") != F.col("y.root")) & lighter & enough)
     return pairs.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
 
 
