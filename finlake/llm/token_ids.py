@@ -32,14 +32,16 @@ class ChunkEncoder:
     """Encodes texts with a tokenizer file, remembering up to ``remember`` chunks.
 
     For tokenizers that split text at white space before merging (byte-level
-    and word-level BPE).  Strings of special tokens count as ordinary text.
+    and word-level BPE).  A text that holds the string of a special token, such
+    as an end mark, goes to the tokenizer whole and gets what that gives.
     """
 
     def __init__(self, path: str, remember: int = 700_000):
         # Spark runs a task per core; threads of the tokenizer's own would only compete with them.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
+        self._special_tokens = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        self._is_special = re.compile("|".join(map(re.escape, self._special_tokens)) or "(?!)", re.IGNORECASE).search
         plain = functools.partial(self._tokenizer.encode, add_special_tokens=False)
         self._drops_white_space = not plain(" \n").ids
         self._folds_case = plain("Aa Bb").ids == plain("aa bb").ids
@@ -51,6 +53,17 @@ class ChunkEncoder:
     def _pieces(self, texts: pa.Array) -> pa.ListArray:
         """Each text cut before its spaces, where that can't change its ids."""
         texts = pc.fill_null(texts.cast(pa.string()), "")
+        special = np.zeros(len(texts), bool)
+        for token in self._special_tokens:
+            special |= np.asarray(pc.match_substring(texts, token, ignore_case=True))
+        cut = self._cut(pc.if_else(pa.array(special), "", texts))
+        if not special.any():
+            return cut
+        mask = np.zeros(len(cut.flatten()), bool)
+        mask[np.asarray(cut.offsets)[:-1][special]] = True
+        return pa.ListArray.from_arrays(cut.offsets, pc.replace_with_mask(cut.flatten(), mask, texts.filter(pa.array(special))))
+
+    def _cut(self, texts: pa.Array) -> pa.ListArray:
         if self._folds_case:
             texts = pc.ascii_lower(texts)
         if self._drops_white_space:
@@ -70,7 +83,7 @@ class ChunkEncoder:
         return pa.ListArray.from_arrays(offsets, flat)
 
     def _learn(self, pieces: list[str]) -> None:
-        parts = {piece: self._chunks(piece) for piece in pieces}
+        parts = {piece: [piece] if self._is_special(piece) else self._chunks(piece) for piece in pieces}
         new = list(set().union(*parts.values()).difference(self._known))
         encodings = self._tokenizer.encode_batch_fast(new, add_special_tokens=False)
         self._known.update((chunk, array("I", e.ids).tobytes()) for chunk, e in zip(new, encodings))

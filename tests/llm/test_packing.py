@@ -43,8 +43,8 @@ def test_packing_equals_a_linear_search(sizes):
 def test_ids_equal_the_tokenizer_on_whole_texts(texts):
     for path in FILES:
         tokenizer = Tokenizer.from_file(path)
-        tokenizer.encode_special_tokens = True
-        for own in (texts, ODD_TEXTS):
+        marked = ["a <|endoftext|> b", "  x\n y<|endoftext|>", *texts, "<|EndOfText|> A  b", "<|startoftext|>", "<|endoftext"]
+        for own in (texts, ODD_TEXTS, marked):
             ids, bounds = encoder(path).encode(pa.array(own, pa.string()))
             whole = [e.ids for e in tokenizer.encode_batch([t or "" for t in own], add_special_tokens=False)]
             assert [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:])] == whole
