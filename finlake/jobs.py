@@ -524,3 +524,9 @@ def valuation_as_known(spark: SparkSession, root: str) -> DataFrame:
     """Every company valued at each month end from only the data fetched by then."""
     landing, universe = Landing(spark, root), Warehouse(spark, root).universe()
     return known.valuation_as_known(landing.price_bars, landing.statement_cells, landing.company_payloads, universe)
+
+
+def report_price_moves(spark: SparkSession, root: str) -> DataFrame:
+    """How each share price moved across its annual report dates, by the nearest closes on both sides."""
+    w = Warehouse(spark, root)
+    return performance.report_price_moves(w.staged(INCOME, "annual"), w.stage_prices())

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from finlake.functions.dates import utc_date
 from finlake.functions.ratios import safe_divide
+from finlake.operators.asof import asof_join
 from finlake.operators.peers import attach_by_group, group_benchmarks
 from finlake.plans.splits import current_splits
 from finlake.session import materialize
@@ -92,3 +93,18 @@ def price_performance(adjusted: DataFrame, profile: DataFrame) -> DataFrame:
     return attach_by_group(rows, medians, "peers").select(
         KEY, "months", "sector", "start_date", "last_date", "price_return", "volatility", "max_drawdown", "sector_median_return"
     )
+
+
+def report_price_moves(income_annual: DataFrame, prices: DataFrame) -> DataFrame:
+    """The last close on or before each annual report date, the first one after it, and the change between them.
+
+    However long a share wasn't traded or fetched, the nearest closes count.
+    """
+    closes = prices.where("close_price is not null").select(KEY, F.col("measurement_date").alias("day"), "close_price")
+    reports = income_annual.select(KEY, "report_date", F.date_add("report_date", 1).alias("next_day"))
+    before = closes.select(KEY, F.col("day").alias("date_before"), F.col("close_price").alias("price_before"))
+    after = closes.select(KEY, F.col("day").alias("date_after"), F.col("close_price").alias("price_after"))
+    moves = asof_join(reports, before, KEY, "report_date", "date_before", "price_before")
+    moves = asof_join(moves, after, KEY, "next_day", "date_after", "price_after", backward=False)
+    change = safe_divide(F.col("price_after") - F.col("price_before"), F.col("price_before"))
+    return moves.drop("next_day").withColumn("change", change)
