@@ -407,7 +407,8 @@ def growth_matrix(spark: SparkSession, root: str) -> DataFrame:
 
 
 def company_screener(spark: SparkSession, root: str) -> DataFrame:
-    return views.company_screener(Warehouse(spark, root).current_valuation())
+    # Written once: the sector medians and the rows themselves both read it.
+    return views.company_screener(materialize(Warehouse(spark, root).current_valuation()))
 
 
 def sector_matrix(spark: SparkSession, root: str) -> DataFrame:
