@@ -41,7 +41,8 @@ class ChunkEncoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_file(path)
         self._special_tokens = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
-        self._is_special = re.compile("|".join(map(re.escape, self._special_tokens)) or "(?!)", re.IGNORECASE).search
+        self._whole = Tokenizer.from_file(path)  # for texts with special tokens; looking for them in every chunk takes time
+        self._tokenizer.encode_special_tokens = True
         plain = functools.partial(self._tokenizer.encode, add_special_tokens=False)
         self._drops_white_space = not plain(" \n").ids
         self._folds_case = plain("Aa Bb").ids == plain("aa bb").ids
@@ -50,18 +51,19 @@ class ChunkEncoder:
         self._remember = remember
         self._passed = 0  # pieces learned and dropped again since the memory was full
 
-    def _pieces(self, texts: pa.Array) -> pa.ListArray:
-        """Each text cut before its spaces, where that can't change its ids."""
+    def _pieces(self, texts: pa.Array) -> tuple[pa.ListArray, list[str]]:
+        """Each text cut before its spaces, where that can't change its ids; and those with special tokens, left whole."""
         texts = pc.fill_null(texts.cast(pa.string()), "")
         special = np.zeros(len(texts), bool)
         for token in self._special_tokens:
             special |= np.asarray(pc.match_substring(texts, token, ignore_case=True))
         cut = self._cut(pc.if_else(pa.array(special), "", texts))
         if not special.any():
-            return cut
+            return cut, []
+        marked = texts.filter(pa.array(special))
         mask = np.zeros(len(cut.flatten()), bool)
         mask[np.asarray(cut.offsets)[:-1][special]] = True
-        return pa.ListArray.from_arrays(cut.offsets, pc.replace_with_mask(cut.flatten(), mask, texts.filter(pa.array(special))))
+        return pa.ListArray.from_arrays(cut.offsets, pc.replace_with_mask(cut.flatten(), mask, marked)), marked.to_pylist()
 
     def _cut(self, texts: pa.Array) -> pa.ListArray:
         if self._folds_case:
@@ -83,7 +85,7 @@ class ChunkEncoder:
         return pa.ListArray.from_arrays(offsets, flat)
 
     def _learn(self, pieces: list[str]) -> None:
-        parts = {piece: [piece] if self._is_special(piece) else self._chunks(piece) for piece in pieces}
+        parts = {piece: self._chunks(piece) for piece in pieces}
         new = list(set().union(*parts.values()).difference(self._known))
         encodings = self._tokenizer.encode_batch_fast(new, add_special_tokens=False)
         self._known.update((chunk, array("I", e.ids).tobytes()) for chunk, e in zip(new, encodings))
@@ -104,12 +106,15 @@ class ChunkEncoder:
         """
         if len(texts) == 0:
             return np.zeros(0, np.uint32), np.zeros(1, np.int64)
-        pieces = self._pieces(texts)
+        pieces, marked = self._pieces(texts)
+        self._known.update((t, array("I", self._whole.encode(t, add_special_tokens=False).ids).tobytes()) for t in marked)
         numbered = pieces.flatten().dictionary_encode()
         codes, distinct = np.asarray(numbered.indices), numbered.dictionary.to_pylist()
         new = [piece for piece in distinct if piece not in self._known]
         self._learn(new)
         ids = [self._known[piece] for piece in distinct]
+        for text in set(marked):
+            del self._known[text]
         if len(self._known) > self._remember:
             self._forget(new)
 
