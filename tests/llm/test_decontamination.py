@@ -1,6 +1,8 @@
 import random
 
-from finlake.llm.decontamination import find_contamination
+from pyspark.sql import functions as F
+
+from finlake.llm.decontamination import benchmark_items, find_contamination, lay_windows, rare_runs, words
 
 
 def prose(seed, n):
@@ -55,6 +57,42 @@ def test_passage_shared_by_several_items(spark):
     assert sorted(r.item_id for r in found) == [0, 1, 2, 3, 4]
 
 
+def test_equals_every_window_compared_with_every_item(spark):
+    pick = random.Random(5)
+    items = {i: prose(i, pick.randrange(5, 90)).split() for i in range(60)}
+    docs = {}
+    for i, item in items.items():
+        copy = list(item)
+        for _ in range(pick.randrange(4)):
+            copy[pick.choice([0, -1, pick.randrange(len(copy))])] = f"x{pick.random()}".replace(".", "")
+        docs[i] = prose(500 + i, pick.randrange(30)).split() + copy + prose(600 + i, pick.randrange(30)).split()
+
+    def runs(text):
+        return {tuple(text[k : k + 5]) for k in range(len(text) - 4)}
+
+    expected = {}
+    for d, text in docs.items():
+        for i, item in items.items():
+            whole = runs(item)
+            windows = [runs(text[at : at + len(item)]) for at in range(len(text) - len(item) + 1) or [0]]
+            best = max(len(whole & own) / len(whole | own) for own in windows)
+            if best >= 0.8:
+                expected[d, i] = round(best, 9)
+    table = lambda rows, name: spark.createDataFrame([(i, " ".join(t)) for i, t in rows.items()], f"{name} long, text string")
+    found = find_contamination(table(docs, "doc_id"), table(items, "item_id")).collect()
+    assert {(r.doc_id, r.item_id): round(r.similarity, 9) for r in found} == expected
+    assert 20 < len(expected) < 60
+
+
+def test_phrase_of_many_items_lays_no_windows(spark):
+    phrase = "which of the following is the best answer"
+    rows = [(i, f"{phrase} {prose(i, 40)}") for i in range(300)]
+    items = benchmark_items(spark.createDataFrame(rows, "item_id long, text string"), "item_id", "text")
+    docs = spark.createDataFrame([(1, f"{prose(900, 30)} {phrase} {prose(901, 60)}"), (2, rows[7][1])], "id long, text string")
+    windows = lay_windows(docs.select("id", words(F.col("text")).alias("words")), rare_runs(items, 0.8))
+    assert [(r.id, r.item_id, r.first_word) for r in windows.collect()] == [(2, 7, 0)]
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b c d e f")], "doc_id long, text string")
     none = spark.createDataFrame([], "item_id long, text string")
