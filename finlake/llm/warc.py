@@ -94,7 +94,7 @@ def write_warc(
 
 _RECORD = (
     "file string, offset bigint, record_type string, record_id string, target_uri string, refers_to string, "
-    "payload_digest string, payload_bytes bigint, part_block array<bigint>, part_at array<bigint>"
+    "payload_digest string, payload_bytes bigint, parts array<string>"
 )
 
 
@@ -109,12 +109,18 @@ def _payload(record: str, head: str) -> Column:
 
 
 def _stretches(spark: SparkSession, path: str) -> DataFrame:
-    """Every stretch of the archives between two record magics, with its place in the file."""
+    """Every stretch of the archives between two record magics.
+
+    ``block`` and ``at`` order the stretches of a file within one scan.  Splits
+    depend on the number of cores, so another scan may number them otherwise;
+    only ``content`` (a digest) identifies a stretch across scans.
+    """
     return spark.read.option("lineSep", MAGIC).text(path).select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("at"),
         "value",
+        F.sha1(F.col("value").cast("binary")).alias("content"),
         F.substring_index("value", "\r\n\r\n", 1).alias("head"),
     )
 
@@ -153,9 +159,8 @@ def _follow_chain(group: pd.DataFrame) -> pd.DataFrame:
     found = np.flatnonzero(reachable(successor, first) & (inside | (after == total)))
     records = group.iloc[found].assign(offset=start[found])
     spans = [(i, int(successor[i])) if not group.at[i, "whole"] else (i, i) for i in found]
-    block, at = group["block"].to_numpy(), group["at"].to_numpy()
-    records["part_block"] = [block[a:b] for a, b in spans]
-    records["part_at"] = [at[a:b] for a, b in spans]
+    content = group["content"].to_numpy()
+    records["parts"] = [content[a:b] for a, b in spans]
     return records[[c.split()[0] for c in _RECORD.split(", ")]]
 
 
@@ -185,6 +190,7 @@ def index_warc(spark: SparkSession, path: str) -> DataFrame:
             "file",
             "block",
             "at",
+            "content",
             F.octet_length("value").cast("bigint").alias("size"),
             "length",
             "whole",
@@ -198,14 +204,15 @@ def index_warc(spark: SparkSession, path: str) -> DataFrame:
     )
     records = stored(candidates.groupBy("file").applyInPandas(_follow_chain, _RECORD), "warc-records")
     keys = ["file", "offset"]
-    parts = records.where(F.size("part_at") > 0).select(
-        *keys, F.explode(F.arrays_zip(F.col("part_block").alias("block"), F.col("part_at").alias("at"))).alias("part")
-    )
+    parts = records.where(F.size("parts") > 0).select(*keys, F.posexplode("parts").alias("nth", "content"))
     if not parts.isEmpty():  # payloads that contain the magic: put their stretches together again
-        pieces = _stretches(spark, path).drop("head").join(parts.select(*keys, "part.*"), ["file", "block", "at"])
+        same = ["file", "content"]
+        pieces = _stretches(spark, path).select(*same, "value").join(parts.select(*same).distinct(), same, "left_semi")
         joined = (
-            pieces.groupBy(keys)
-            .agg(F.sort_array(F.collect_list(F.struct("block", "at", "value"))).alias("own"))
+            pieces.dropDuplicates(same)
+            .join(parts, same)
+            .groupBy(keys)
+            .agg(F.sort_array(F.collect_list(F.struct("nth", "value"))).alias("own"))
             .withColumn("value", F.array_join("own.value", MAGIC))
             .withColumn("head", F.substring_index("value", "\r\n\r\n", 1))
             .withColumn("payload", _payload("value", "head"))
@@ -221,7 +228,7 @@ def index_warc(spark: SparkSession, path: str) -> DataFrame:
                 "payload_bytes": F.coalesce("joined_bytes", "payload_bytes"),
             }
         )
-    records = records.drop("part_block", "part_at").withColumn("refers_to", F.expr("nullif(refers_to, '')"))
+    records = records.drop("parts").withColumn("refers_to", F.expr("nullif(refers_to, '')"))
     responses = records.where("record_type <> 'revisit'").select(
         F.col("record_id").alias("refers_to"),
         F.col("payload_digest").alias("full_digest"),

@@ -4,6 +4,7 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from finlake.llm import warc
 from finlake.llm.warc import MAGIC, index_warc, reachable, write_warc
 
 
@@ -41,6 +42,29 @@ def test_pages_are_read_back(spark, tmp_path):
         assert r.refers_to == (f"<urn:page:{refers[page]}>" if page in refers else None)
 
 
+def test_number_of_cores_changes_between_scans(spark, tmp_path, monkeypatch):
+    # Every third page quotes a record, so its payload is put together in a second scan.
+    quoted = f"{MAGIC}WARC-Type: response\r\nContent-Length: 5\r\n\r\nhello\r\n\r\n"
+    rows = [(i, "u", f"page {i} " * 200 + (quoted if i % 3 == 0 else "") + f"end {i}") for i in range(60)]
+    write_warc(spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1), str(tmp_path / "warc"))
+
+    def stored_then_more_cores(df, label):
+        result = store(df, label)
+        spark.conf.set("spark.sql.files.minPartitionNum", "23")
+        return result
+
+    store = warc.stored
+    monkeypatch.setattr(warc, "stored", stored_then_more_cores)
+    spark.conf.set("spark.sql.files.openCostInBytes", "1")
+    spark.conf.set("spark.sql.files.minPartitionNum", "2")
+    try:
+        found = {r.record_id: r.payload_digest for r in index_warc(spark, str(tmp_path / "warc")).collect()}
+    finally:
+        spark.conf.unset("spark.sql.files.minPartitionNum")
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+    assert found == {f"<urn:page:{i}>": hashlib.sha1(html.encode()).hexdigest() for i, _, html in rows}
+
+
 def test_empty_table(spark, tmp_path):
     write_warc(spark.createDataFrame([], "page_id long, url string, html string"), str(tmp_path / "none"))
     assert index_warc(spark, str(tmp_path / "none")).count() == 0
