@@ -14,6 +14,7 @@ adaptive execution splits where a host is hot.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -29,6 +30,11 @@ MIN_PRIOR = 2.0  # pages that a prior is worth at least
 
 # Share of a page's visible characters that may be decoration such as ### or |||.
 MAX_SYMBOL_SHARE = 0.03
+# Share of a page's words that must differ; pages below it say the same over and over.
+MIN_DISTINCT_SHARE = 0.4
+
+# Suffixes of two labels under which domains are registered.  Any other suffix is the last label.
+SUFFIXES = ("ac.uk", "co.in", "co.jp", "co.nz", "co.uk", "co.za", "com.au", "com.br", "com.cn", "gov.uk", "org.uk")
 
 
 @dataclass(frozen=True)
@@ -68,10 +74,25 @@ def longest_rule(host: Column, path: Column, rules: Sequence[UrlRule], value: st
 
 
 def page_is_bad(html: Column) -> Column:
-    """Whether a page's visible text is largely decoration: a label for its host's record."""
+    """Whether a page's visible text is largely decoration or repetition: a label for its host's record."""
     text = F.regexp_replace(html, r"(?is)<(script|style)\b.*?</\1>|<[^>]*>|&[a-z0-9#]+;", "")
     symbols = F.length(text) - F.length(F.translate(text, "#*$%|", ""))
-    return F.coalesce(symbols > MAX_SYMBOL_SHARE * F.length(text), F.lit(False))
+    words = F.split(text, r"\s+")
+    repeats = F.size(F.array_distinct(words)) < MIN_DISTINCT_SHARE * F.size(words)
+    return F.coalesce((symbols > MAX_SYMBOL_SHARE * F.length(text)) | repeats, F.lit(False))
+
+
+def suffix_of(host: Column, suffixes: Sequence[str] = SUFFIXES) -> Column:
+    """The public suffix of a host: one of ``suffixes``, or else its last label."""
+    known = "|".join(re.escape(s) for s in suffixes)
+    return F.regexp_extract(host, rf"(?:^|\.)((?:{known})|[^.]*)$", 1)
+
+
+def domain_of(host: Column, suffixes: Sequence[str] = SUFFIXES) -> Column:
+    """The registered domain of a host: its suffix and the label before; the host itself where there is none."""
+    known = "|".join(re.escape(s) for s in suffixes)
+    domain = F.regexp_extract(host, rf"(?:^|\.)([^.]+\.(?:(?:{known})|[^.]*))$", 1)
+    return F.when(domain == "", host).when(domain.isin(*suffixes), host).otherwise(domain)
 
 
 def _prior_strength(counts: DataFrame) -> float:
@@ -90,7 +111,7 @@ def _prior_strength(counts: DataFrame) -> float:
     return max((1 - overlap) / overlap, MIN_PRIOR)
 
 
-def host_reputation(outcomes: DataFrame) -> DataFrame:
+def host_reputation(outcomes: DataFrame, suffixes: Sequence[str] = SUFFIXES) -> DataFrame:
     """Per ``host`` of ``outcomes`` (``host``, ``bad``) its posterior rate of bad pages.
 
     Columns: ``host``, ``n``, ``bad``, ``rate`` (posterior mean) and
@@ -99,9 +120,8 @@ def host_reputation(outcomes: DataFrame) -> DataFrame:
     hosts = outcomes.where(F.col("bad").isNotNull()).groupBy("host").agg(
         F.count("*").cast("double").alias("n"), F.sum(F.col("bad").cast("double")).alias("bad")
     )
-    hosts = hosts.withColumns(
-        {"suffix": F.substring_index("host", ".", -1), "domain": F.substring_index("host", ".", -2)}
-    )
+    host = F.col("host")
+    hosts = hosts.withColumns({"suffix": suffix_of(host, suffixes), "domain": domain_of(host, suffixes)})
     hosts = stored(hosts, "hosts")
     overall = hosts.select(F.sum("bad") / F.sum("n")).first()[0] or 0.0
     parent, mean = None, F.lit(float(overall))
