@@ -28,10 +28,11 @@ MIN_BYTES = 40  # shorter runs of lines ("Yes. No. Yes.") repeat by chance
 HOT_SHARE = 0.001  # of all occurrences of repeated windows; windows above it are found by a broadcast join
 
 _MARKS = "\n.,;:?"
-LONG_CLAUSE = 40  # characters without a mark, after which words can end a line
+LONG_CLAUSE = 60  # characters without a mark, after which words can end a line
 # Every fourth letter: about a quarter of the words of a Latin text end in one.
 _LAST_LETTERS = "dhlptxDHLPTX"
-_LINE_END = rf"(?<=[{_MARKS}])|(?<=[{_LAST_LETTERS}]\s)(?<=[^{_MARKS}]{{{LONG_CLAUSE}}})"
+# The first look back rules out most places at once.
+_LINE_END = rf"(?<=[{_MARKS}\s])(?:(?<=[{_MARKS}])|(?<=[{_LAST_LETTERS}]\s)(?<=[^{_MARKS}]{{{LONG_CLAUSE}}}))"
 
 
 def lines(text: Column) -> Column:
