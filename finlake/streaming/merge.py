@@ -7,18 +7,22 @@ them) and stops.  There is no watermark: "latest fetch wins" is decided by
 the data, so a bar fetched long after its trading day still replaces older
 fetches, and a file that arrives after a newer fetch of the same key loses.
 
-Each micro-batch is first reduced to one row per key (map-side combined),
-then merged into only the table partitions it touches:
+A micro-batch only notes its files beside the checkpoint.  When all are
+noted, the run merges them together into the table partitions they touch, so
+the table is rewritten once per run, however many files and micro-batches
+there are:
 
 1. the touched partitions (months of trading days, or years of report
-   dates) are read, merged with the batch and written to a staging folder
-   named after the batch id;
+   dates) are read, merged with the new rows and written to a staging folder
+   named after the run's last micro-batch;
 2. the staging folder replaces those partitions (dynamic partition
    overwrite).
 
-A batch retried after a failure reuses a complete staging folder instead of
-recomputing it, so a partially replaced table is never read back; the merge
-is idempotent, so replaying a batch changes nothing.
+A run that stopped before its merge was complete leaves its notes, and the
+next run first merges those files.  It reuses a complete staging folder
+instead of recomputing it, so a partially replaced table is never read back;
+the merge is idempotent, so replaying a batch changes nothing.  Landed files
+must stay until a run that took them has ended.
 
 The table folder belongs to the merge: its ``data`` partitions and its
 staging folders are the only files it replaces, always ones it wrote itself.
@@ -28,6 +32,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from pathlib import PurePosixPath
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -67,10 +72,27 @@ def _remove(spark: SparkSession, path: str) -> None:
     hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
 
 
+def _mark(spark: SparkSession, path: str) -> None:
+    """Create the empty file ``path``."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(hpath, True).close()
+
+
 def _join(*parts: str) -> str:
     return str(PurePosixPath(parts[0]).joinpath(*parts[1:])) if "://" not in parts[0] else "/".join(p.strip("/") for p in parts)
 
 
+def _noted_batches(spark: SparkSession, notes: str) -> list[int]:
+    """Micro-batches whose files are noted and not yet merged, oldest first."""
+    if not _exists(spark, notes):
+        return []
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(notes)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    ids = sorted(int(status.getPath().getName().removeprefix("batch=")) for status in fs.listStatus(hpath))
+    state = {i: [_exists(spark, _join(notes, f"batch={i}", name)) for name in ("_SUCCESS", "_MERGED")] for i in ids}
+    return [i for i in ids if state[i] == [True, False]]
+
+
 def _merge_into_partitions(
     batch: DataFrame,
     batch_id: int,
@@ -107,18 +129,49 @@ def _merge_into_partitions(
         _remove(spark, staged)
 
 
-def _run(spark: SparkSession, source: str, schema: str, checkpoint: str, handler, max_files: int | None) -> StreamingQuery:
+def _run(
+    spark: SparkSession,
+    source: str,
+    schema: str,
+    checkpoint: str,
+    merge_files: Callable[[DataFrame, int], None],
+    max_files: int | None,
+) -> StreamingQuery:
+    """Note the new files of ``source`` micro-batch by micro-batch, then merge their rows with one call of ``merge_files``."""
+    notes = _join(checkpoint, "arrived")
+    noted_here = set()
+
+    def note(files: DataFrame, batch_id: int) -> None:
+        files.distinct().write.mode("overwrite").parquet(_join(notes, f"batch={batch_id}"))
+        noted_here.add(batch_id)
+
+    def merge_noted() -> None:
+        batches = _noted_batches(spark, notes)
+        folders = [_join(notes, f"batch={i}") for i in batches]
+        # One short row per file, as the stream's own log of files holds them; Spark gives the paths URL-encoded.
+        files = sorted({unquote(r[0]) for r in spark.read.schema("file_path string").parquet(*folders).collect()}) if folders else []
+        if files:
+            merge_files(spark.read.schema(schema).parquet(*files), batches[-1])
+        for batch_id, folder in zip(batches, folders):
+            if batch_id in noted_here:
+                _remove(spark, folder)
+            else:
+                _mark(spark, _join(folder, "_MERGED"))
+
+    merge_noted()  # what an interrupted run has left
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     query = (
         reader.parquet(source)
-        .writeStream.foreachBatch(handler)
+        .select("_metadata.file_path")
+        .writeStream.foreachBatch(note)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
+    merge_noted()
     return query
 
 
@@ -146,10 +199,14 @@ def read_price_table(spark: SparkSession, table: str) -> DataFrame:
 
 
 def _winning_cells(cells: DataFrame) -> DataFrame:
-    """Keep each report's cells of its latest fetch; one cell per item."""
+    """Keep each report's cells of its latest fetch; one cell per item.
+
+    Older fetches of an item go first, so a report fetched a thousand times
+    is no larger than its items.
+    """
+    newest = latest_per_key(cells, [*REPORT, CELL_PART, "column_name"], "fetched_at", ["value", "load_id", "fetched_at"])
     win = F.max("fetched_at").over(Window.partitionBy(*REPORT))
-    kept = cells.withColumn("__win", win).filter(F.col("fetched_at") == F.col("__win")).drop("__win")
-    return latest_per_key(kept, [*REPORT, CELL_PART, "column_name"], "fetched_at", ["value", "load_id", "fetched_at"])
+    return newest.withColumn("__win", win).filter(F.col("fetched_at") == F.col("__win")).drop("__win")
 
 
 def statement_stream_merge(
@@ -167,7 +224,7 @@ def statement_stream_merge(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = statement_rows(restrict_to_universe(batch, universe)).withColumn(CELL_PART, F.year("report_date"))
-        rows = _winning_cells(rows.select(*REPORT, CELL_PART, "column_name", "value", "load_id", "fetched_at"))
+        rows = rows.select(*REPORT, CELL_PART, "column_name", "value", "load_id", "fetched_at")
         _merge_into_partitions(rows, batch_id, table, checkpoint, CELL_PART, merge, ("statement", "ticker", "report_date"))
         # Rewrite the wide tables' partitions for the touched years (bounded by the calendar).
         touched = [r[0] for r in rows.select(CELL_PART).distinct().collect()]

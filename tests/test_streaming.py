@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from finlake.plans import ingest
@@ -80,3 +81,37 @@ def test_a_new_checkpoint_over_an_existing_table_loses_no_file(spark, tmp_path):
     days = [r["trade_date"].isoformat() for r in stream.read_price_table(spark, table).collect()]
     assert sorted(days) == ["2024-01-02", "2024-01-03"]
     assert not list(tmp_path.glob("*/staged/batch*"))
+
+
+def test_statements_are_merged_once_per_run_however_many_files_arrive(spark, tmp_path, monkeypatch):
+    universe = universe_tickers(spark.createDataFrame([(1, "A")], "line_no bigint, ticker string"))
+    source, table, ckpt = (str(tmp_path / x) for x in ("landing", "table", "checkpoint"))
+    day = dt.datetime(2023, 12, 31)
+    for item, value in (("TotalRevenue", 5.0), ("NetIncome", 2.0), ("GrossProfit", 3.0)):
+        cell = [("A", "income", "annual", day, item, value, "L1", t(9))]
+        spark.createDataFrame(cell, CELL_SCHEMA).coalesce(1).write.mode("append").parquet(source)
+    merges, merge = [], stream._merge_into_partitions
+    monkeypatch.setattr(stream, "_merge_into_partitions", lambda *args: (merges.append(args[1]), merge(*args)))
+    stream.statement_stream_merge(spark, source, table, ckpt, universe, max_files=1)
+    assert len(merges) == 1
+    wide = stream.read_statement_table(spark, table, "income").collect()
+    assert [(r["total_revenue"], r["net_income"], r["gross_profit"]) for r in wide] == [(5.0, 2.0, 3.0)]
+
+
+def test_a_run_that_stopped_before_its_merge_is_finished_by_the_next(spark, tmp_path, monkeypatch):
+    universe = universe_tickers(spark.createDataFrame([(1, "A")], "line_no bigint, ticker string"))
+    source, table, ckpt = (str(tmp_path / x) for x in ("landing", "table", "checkpoint"))
+
+    def stop(*args):
+        raise KeyError("stopped")
+
+    bars(spark, [("A", "2024-01-02", 1.0, t(3))]).write.parquet(source)
+    with monkeypatch.context() as patched, pytest.raises(KeyError):
+        patched.setattr(stream, "_merge_into_partitions", stop)
+        stream.price_stream_merge(spark, source, table, ckpt, universe)
+    merges, merge = [], stream._merge_into_partitions
+    monkeypatch.setattr(stream, "_merge_into_partitions", lambda *args: (merges.append(args[1]), merge(*args)))
+    for _ in range(2):
+        stream.price_stream_merge(spark, source, table, ckpt, universe)
+    assert [r["close"] for r in stream.read_price_table(spark, table).collect()] == [1.0]
+    assert len(merges) == 1
