@@ -6,7 +6,7 @@ per trading day, so windows over a company are bounded by the calendar.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from finlake.functions.dates import utc_date
@@ -64,24 +64,29 @@ def price_returns(adjusted: DataFrame) -> DataFrame:
     NULL figures.
     """
     company = Window.partitionBy(KEY)
+    by_day = company.orderBy("day")
     bars = adjusted.where("close_price > 0").select(KEY, F.col("measurement_date").alias("day"), F.col("close_price").alias("close"))
-    bars = bars.withColumns(
-        {"last_date": F.max("day").over(company), "step": F.col("close") / F.lag("close").over(company.orderBy("day")) - 1}
-    )
-    bars = bars.withColumn("months", F.explode(F.array(*map(F.lit, PERIOD_MONTHS))))
-    period = Window.partitionBy(KEY, "months")
-    before = F.when(F.col("day") <= F.add_months("last_date", -F.col("months")), F.col("day"))
-    bars = bars.withColumn("start_date", F.max(before).over(period))
-    inside = F.col("day") >= F.col("start_date")
-    peak = F.max(F.when(inside, F.col("close"))).over(period.orderBy("day"))
-    bars = bars.withColumn("fall", F.when(inside, 1 - F.col("close") / peak))
-    first = F.max(F.when(F.col("day") == F.col("start_date"), F.col("close")))
+    # The periods' columns stand side by side: a bar is never multiplied, and one sort by company and day serves all windows.
+    bars = bars.withColumn("step", F.col("close") / F.lag("close").over(by_day) - 1).withColumn("last_date", F.max("day").over(company))
+    before = {m: F.when(F.col("day") <= F.add_months("last_date", -m), F.col("day")) for m in PERIOD_MONTHS}
+    bars = bars.withColumns({f"start_{m}": F.max(day).over(company) for m, day in before.items()})
+    bars = bars.withColumns({f"peak_{m}": F.max(F.when(F.col("day") >= F.col(f"start_{m}"), F.col("close"))).over(by_day) for m in PERIOD_MONTHS})
     last = F.max(F.when(F.col("day") == F.col("last_date"), F.col("close")))
-    return bars.groupBy(KEY, F.col("months").cast("bigint").alias("months"), "start_date", "last_date").agg(
-        (last / first - 1).alias("price_return"),
-        F.stddev_samp(F.when(F.col("day") > F.col("start_date"), F.col("step"))).alias("volatility"),
-        F.max("fall").alias("max_drawdown"),
-    )
+
+    def period(months: int) -> Column:
+        start = F.col(f"start_{months}")
+        first = F.max(F.when(F.col("day") == start, F.col("close")))
+        return F.struct(
+            F.lit(months).cast("bigint").alias("months"),
+            F.max(start).alias("start_date"),
+            F.max("last_date").alias("last_date"),
+            (last / first - 1).alias("price_return"),
+            F.stddev_samp(F.when(F.col("day") > start, F.col("step"))).alias("volatility"),
+            F.max(F.when(F.col("day") >= start, 1 - F.col("close") / F.col(f"peak_{months}"))).alias("max_drawdown"),
+        )
+
+    periods = bars.groupBy(KEY).agg(F.array(*map(period, PERIOD_MONTHS)).alias("periods"))
+    return periods.select(KEY, F.inline("periods"))
 
 
 def price_performance(adjusted: DataFrame, profile: DataFrame) -> DataFrame:

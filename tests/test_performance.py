@@ -6,7 +6,7 @@ import statistics
 
 from builders import d
 
-from finlake.plans.performance import daily_valuation_history, price_performance
+from finlake.plans.performance import daily_valuation_history, price_performance, price_returns
 
 ADJUSTED = "stock_ticker string, measurement_date date, close_price double"
 
@@ -30,6 +30,13 @@ def test_returns_falls_and_sector_medians(spark):
     assert (c.sector, c.start_date, c.price_return, c.volatility, c.max_drawdown, c.sector_median_return) == (None,) * 6
 
 
+def test_a_companys_bars_are_sorted_once_and_never_multiplied(spark):
+    bars = spark.createDataFrame([("A", d("2024-01-30"), 50.0)], ADJUSTED)
+    plan = price_returns(bars)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Sort [") == 1
+    assert plan.index("Generate") < plan.index("Window")
+
+
 def test_valuation_uses_the_latest_report_on_its_own_share_basis(spark):
     utc = dt.timezone.utc
     aligned = spark.createDataFrame(
