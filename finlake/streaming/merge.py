@@ -186,9 +186,8 @@ def price_stream_merge(
         return latest_per_key(both, [*PRICE_KEYS, PRICE_PART], "fetched_at", values)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = price_rows(restrict_to_universe(batch, universe))
-        reduced = latest_per_key(rows, PRICE_KEYS, "fetched_at", values).withColumn(PRICE_PART, F.trunc("trade_date", "month"))
-        _merge_into_partitions(reduced, batch_id, table, checkpoint, PRICE_PART, merge, ("ticker", "trade_date"))
+        rows = price_rows(restrict_to_universe(batch, universe)).withColumn(PRICE_PART, F.trunc("trade_date", "month"))
+        _merge_into_partitions(rows, batch_id, table, checkpoint, PRICE_PART, merge, ("ticker", "trade_date"))
 
     return _run(spark, source, PRICE_LANDING_SCHEMA, checkpoint, handle, max_files)
 

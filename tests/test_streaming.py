@@ -115,3 +115,15 @@ def test_a_run_that_stopped_before_its_merge_is_finished_by_the_next(spark, tmp_
         stream.price_stream_merge(spark, source, table, ckpt, universe)
     assert [r["close"] for r in stream.read_price_table(spark, table).collect()] == [1.0]
     assert len(merges) == 1
+
+
+def test_the_table_is_merged_once_per_run_however_many_files_arrive(spark, tmp_path, monkeypatch):
+    universe = universe_tickers(spark.createDataFrame([(1, "A")], "line_no bigint, ticker string"))
+    source, table, ckpt = (str(tmp_path / x) for x in ("new files", "table", "checkpoint"))
+    for day in range(2, 7):
+        bars(spark, [("A", f"2024-01-0{day}", float(day), t(9))]).coalesce(1).write.mode("append").parquet(source)
+    merges, merge = [], stream._merge_into_partitions
+    monkeypatch.setattr(stream, "_merge_into_partitions", lambda *args: (merges.append(args[1]), merge(*args)))
+    stream.price_stream_merge(spark, source, table, ckpt, universe, max_files=1)
+    assert len(merges) == 1
+    assert sorted(r["close"] for r in stream.read_price_table(spark, table).collect()) == [2.0, 3.0, 4.0, 5.0, 6.0]
