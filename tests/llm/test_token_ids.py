@@ -1,3 +1,4 @@
+import functools
 import os
 from unittest.mock import Mock
 
@@ -16,8 +17,11 @@ def encoded(own, texts):
     return [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:])]
 
 
+load = functools.cache(Tokenizer.from_file)
+
+
 def whole(path, texts):
-    return [e.ids for e in Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)]
+    return [e.ids for e in load(path).encode_batch(texts, add_special_tokens=False)]
 
 
 def test_plain_words_go_straight_to_the_model():
